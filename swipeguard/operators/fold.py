@@ -5,20 +5,30 @@ and only a GENUINE verdict moves that state, so each verdict depends on the
 verdicts before it.  That is a recurrence, not a window function: ``lag()``
 would compare with the previous message whatever its verdict.
 
-On tables the plan is one shuffle and one sorted pass:
+Plan on tables (one shuffle of the messages):
 
 1. every message gets a ``fold_key``: its card id when it decoded, otherwise a
-   hash of its log position (bad payloads need no state, and hashing spreads
-   them instead of piling them into one null group);
-2. ``repartition(fold_key)``; the profile join keys on ``fold_key`` too, so it
-   reuses that partitioning, and the postcode joins are broadcast;
-3. ``sortWithinPartitions(fold_key, arrival order)`` and a ``mapInArrow`` pass
-   that walks the rows once, carrying the state across Arrow batches.  Memory
-   stays bounded by one batch however many rows a card has.  Copies of a
-   record (same partition and offset) sort next to each other and are dropped
-   here, so no separate de-duplication shuffle is needed.
-
-The same step function (:func:`advance`) drives the streaming state in
+   hash of its log position (bad payloads need no state; hashing spreads them
+   instead of piling them into one null group), and a ``chunk``: -1, or for a
+   *hot* card (one holding more than half of an evenly spread task's share of
+   the messages) the hour of its broker time, so it is spread over many tasks;
+2. ``repartition(fold_key, chunk)``; the profile joins on the same two keys
+   (a hot card's one profile row is repeated once per chunk), so it reuses that
+   partitioning, and the postcode joins are broadcast;
+3. ``sortWithinPartitions`` by key and arrival and one ``mapInArrow`` pass that
+   walks the rows, carrying state across Arrow batches (memory stays bounded
+   by one batch).  Copies of a record sort next to each other and are dropped.
+
+For a hot card each chunk is walked *speculatively*, as if the card's state
+at the chunk's start were its profile state.  A small per-card pass then walks
+the first ``head_rows`` rows of each chunk with the true state carried over
+from the previous chunk, until the true and speculative runs both call one
+message GENUINE: from there on the two runs are identical, so only the walked
+rows are corrected.  A card with a chunk that does not converge within its
+head rows is refolded in arrival order as one group, so results are exact in
+every case.
+
+The step function (:func:`advance`) also drives the streaming state in
 :mod:`swipeguard.streaming.scoring`.
 """
 
@@ -26,15 +36,27 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import MAX_SPEED, SPEED_LIMIT_KMPS, distance_km_py
+from ..session import checkpoint_root
 from .screening import FRAUD, GENUINE_STATUS, screening_input
 
 # Buckets that spread undecodable messages (which carry no card) over tasks.
 REJECT_BUCKETS = 1 << 20
+# A card is hot (split into time chunks) when it holds more than half of an
+# evenly spread task's share of the messages, and at least this many.
+HOT_FLOOR = 5_000
+# Chunk length for hot cards, in microseconds of broker time (one hour).
+CHUNK_MICROS = 3_600_000_000
+# Rows per chunk the correcting pass may walk before refolding the card whole.
+HEAD_ROWS = 1000
+# Largest hot-key list the plan embeds, and largest correction set it broadcasts.
+MAX_HOT_KEYS = 100_000
+BROADCAST_ROWS = 2_000_000
 
 # Columns handed to the fold.  Times travel as integers (epoch seconds or
 # microseconds) so Arrow types are the same on the way in and out.
@@ -48,6 +70,7 @@ PASS_THROUGH = [
     "kafka_partition", "kafka_offset", "broker_us", "card_id", "member_id", "amount", "pos_id",
     "postcode", "transaction_dt", "payload", "event_secs", "reject_reason", "rule_ucl", "rule_score",
 ]
+COMPUTED = ["prev_postcode", "prev_secs", "distance_km", "speed_kmps", "rule_speed", "status"]
 FOLD_OUTPUT_DDL = (
     "kafka_partition INT, kafka_offset BIGINT, broker_us BIGINT, card_id BIGINT, member_id BIGINT, "
     "amount DOUBLE, pos_id BIGINT, postcode INT, transaction_dt STRING, payload STRING, "
@@ -55,6 +78,15 @@ FOLD_OUTPUT_DDL = (
     "prev_postcode INT, prev_secs BIGINT, distance_km DOUBLE, speed_kmps DOUBLE, "
     "rule_speed BOOLEAN, status STRING"
 )
+# Extra columns of a chunked (speculative) walk.
+CHUNK_EXTRA = ["fold_key", "chunk", "latitude", "longitude", "profile_postcode", "prev_latitude",
+               "prev_longitude", "profile_secs"]
+CHUNK_OUTPUT_DDL = (FOLD_OUTPUT_DDL + ", fold_key BIGINT, chunk BIGINT, latitude DOUBLE, longitude DOUBLE, "
+                    "profile_postcode INT, prev_latitude DOUBLE, prev_longitude DOUBLE, profile_secs BIGINT, "
+                    "chunk_pos BIGINT, after_pc INT, after_lat DOUBLE, after_lon DOUBLE, after_secs BIGINT")
+CORRECTION_DDL = ("kafka_partition INT, kafka_offset BIGINT, fix_prev_postcode INT, fix_prev_secs BIGINT, "
+                  "fix_distance_km DOUBLE, fix_speed_kmps DOUBLE, fix_rule_speed BOOLEAN, fix_status STRING, "
+                  "unresolved_card BIGINT")
 
 
 def fold_key():
@@ -67,20 +99,32 @@ def fold_key():
 class Carry:
     """State carried from one row to the next within a task."""
 
-    __slots__ = ("key", "last_pos", "state")
+    __slots__ = ("key", "last_pos", "state", "pos")
 
     def __init__(self, key=None, last_pos=None, state=None):
         self.key = key
         self.last_pos = last_pos
         # (postcode, latitude, longitude, epoch seconds) of the last genuine row
         self.state = state
+        self.pos = 0
+
 
+def score_one(st, lat, lon, secs, r_ucl, r_score, limit: float = SPEED_LIMIT_KMPS):
+    """Score one message against state ``st``: (distance, speed, fast, genuine)."""
+    d = distance_km_py(lat, lon, st[1], st[2])
+    elapsed = secs - st[3]
+    sp = d / elapsed if elapsed > 0 else MAX_SPEED
+    fast = sp > limit
+    return d, sp, fast, not (r_ucl or r_score or fast)
 
-def advance(cols: dict, n: int, carry: Carry, limit: float = SPEED_LIMIT_KMPS):
-    """Walk ``n`` rows sorted by (fold_key, arrival order), updating ``carry``.
 
-    ``cols`` maps the fold input names to Python lists.  Returns the kept-row
-    mask and the computed output lists.
+def advance(cols: dict, n: int, carry: Carry, limit: float = SPEED_LIMIT_KMPS, track: bool = False):
+    """Walk ``n`` rows sorted by (key, arrival order), updating ``carry``.
+
+    ``cols`` maps the fold input names to Python lists (``fold_key`` may hold
+    any comparable key, such as (card, chunk) pairs).  Returns the kept-row
+    mask and the computed output lists; with ``track`` also each row's position
+    among its key's scorable rows and the state after it.
     """
     key, part, off = cols["fold_key"], cols["kafka_partition"], cols["kafka_offset"]
     reject, r_ucl, r_score = cols["reject_reason"], cols["rule_ucl"], cols["rule_score"]
@@ -90,9 +134,10 @@ def advance(cols: dict, n: int, carry: Carry, limit: float = SPEED_LIMIT_KMPS):
     keep = [True] * n
     prev_pc, prev_secs = [None] * n, [None] * n
     dist, speed, fast_out, status = [None] * n, [None] * n, [None] * n, [None] * n
+    pos_out, after = ([None] * n, [None] * n) if track else (None, None)
     for i in range(n):
         if key[i] != carry.key:
-            carry.key, carry.last_pos, carry.state = key[i], None, None
+            carry.key, carry.last_pos, carry.state, carry.pos = key[i], None, None, 0
         pos = (part[i], off[i])
         if pos == carry.last_pos:
             keep[i] = False
@@ -103,55 +148,183 @@ def advance(cols: dict, n: int, carry: Carry, limit: float = SPEED_LIMIT_KMPS):
         st = carry.state
         if st is None:
             st = (p_pc[i], p_lat[i], p_lon[i], p_secs[i])
-        d = distance_km_py(lat[i], lon[i], st[1], st[2])
-        elapsed = secs[i] - st[3]
-        sp = d / elapsed if elapsed > 0 else MAX_SPEED
-        fast = sp > limit
-        genuine = not (r_ucl[i] or r_score[i] or fast)
+        d, sp, fast, genuine = score_one(st, lat[i], lon[i], secs[i], r_ucl[i], r_score[i], limit)
         prev_pc[i], prev_secs[i], dist[i], speed[i], fast_out[i] = st[0], st[3], d, sp, fast
         status[i] = GENUINE_STATUS if genuine else FRAUD
         carry.state = (pc[i], lat[i], lon[i], secs[i]) if genuine else st
+        if track:
+            pos_out[i], after[i] = carry.pos, carry.state
+            carry.pos += 1
+    if track:
+        return keep, prev_pc, prev_secs, dist, speed, fast_out, status, pos_out, after
     return keep, prev_pc, prev_secs, dist, speed, fast_out, status
 
 
+_NEEDED = ("fold_key", "kafka_partition", "kafka_offset", "reject_reason", "rule_ucl", "rule_score",
+           "postcode", "latitude", "longitude", "event_secs", "profile_postcode", "prev_latitude",
+           "prev_longitude", "profile_secs")
+
+
+def _computed_arrays(batch, prev_pc, prev_secs, dist, speed, fast, status):
+    text_type = batch.column("reject_reason").type
+    return [pa.array(prev_pc, type=pa.int32()), pa.array(prev_secs, type=pa.int64()),
+            pa.array(dist, type=pa.float64()), pa.array(speed, type=pa.float64()),
+            pa.array(fast, type=pa.bool_()), pa.array(status, type=text_type)]
+
+
 def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Exact walk: one key per card, rows in arrival order."""
     carry = Carry()
     for batch in batches:
         n = batch.num_rows
         if n == 0:
             continue
-        cols = {name: batch.column(name).to_pylist() for name in (
-            "fold_key", "kafka_partition", "kafka_offset", "reject_reason", "rule_ucl",
-            "rule_score", "postcode", "latitude", "longitude", "event_secs", "profile_postcode",
-            "prev_latitude", "prev_longitude", "profile_secs")}
+        cols = {name: batch.column(name).to_pylist() for name in _NEEDED}
         keep, prev_pc, prev_secs, dist, speed, fast, status = advance(cols, n, carry)
         mask = pa.array(keep, type=pa.bool_())
-        text_type = batch.column("reject_reason").type
         arrays = [batch.column(c).filter(mask) for c in PASS_THROUGH]
-        extra = [
-            pa.array(prev_pc, type=pa.int32()), pa.array(prev_secs, type=pa.int64()),
-            pa.array(dist, type=pa.float64()), pa.array(speed, type=pa.float64()),
-            pa.array(fast, type=pa.bool_()), pa.array(status, type=text_type),
-        ]
+        arrays += [a.filter(mask) for a in _computed_arrays(batch, prev_pc, prev_secs, dist, speed,
+                                                            fast, status)]
+        yield pa.RecordBatch.from_arrays(arrays, names=PASS_THROUGH + COMPUTED)
+
+
+def _fold_chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk keyed by (card, chunk); chunks of hot cards start from the profile state."""
+    carry = Carry()
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        cols = {name: batch.column(name).to_pylist() for name in _NEEDED}
+        chunk = batch.column("chunk").to_pylist()
+        cols["fold_key"] = list(zip(cols["fold_key"], chunk))
+        keep, prev_pc, prev_secs, dist, speed, fast, status, pos, after = advance(
+            cols, n, carry, track=True)
+        mask = pa.array(keep, type=pa.bool_())
+        arrays = [batch.column(c).filter(mask) for c in PASS_THROUGH]
+        arrays += [a.filter(mask) for a in _computed_arrays(batch, prev_pc, prev_secs, dist, speed,
+                                                            fast, status)]
+        extra = [batch.column(c) for c in CHUNK_EXTRA] + [
+                 pa.array(pos, type=pa.int64()),
+                 pa.array([a[0] if a else None for a in after], type=pa.int32()),
+                 pa.array([a[1] if a else None for a in after], type=pa.float64()),
+                 pa.array([a[2] if a else None for a in after], type=pa.float64()),
+                 pa.array([a[3] if a else None for a in after], type=pa.int64())]
         arrays += [a.filter(mask) for a in extra]
-        names = PASS_THROUGH + ["prev_postcode", "prev_secs", "distance_km", "speed_kmps",
-                                "rule_speed", "status"]
+        names = PASS_THROUGH + COMPUTED + CHUNK_EXTRA + ["chunk_pos", "after_pc", "after_lat",
+                                                         "after_lon", "after_secs"]
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def fold_input(decoded: DataFrame, profile: DataFrame, dim: DataFrame,
-               partitions: int | None = None) -> DataFrame:
-    """Decoded messages (copies included) partitioned and sorted for the fold."""
+def _value(v):
+    return None if pd.isna(v) else v
+
+
+def _correct_card(key, heads: pd.DataFrame, exits: pd.DataFrame) -> pd.DataFrame:
+    """Carry the true state through one hot card's chunks; emit rows whose outputs change.
+
+    ``heads`` holds each chunk's first scorable rows with their speculative
+    outcome; ``exits`` each chunk's speculative end state and scorable count.
+    """
+    out = []
+    if len(heads) == 0 or len(exits) == 0:
+        return pd.DataFrame(out, columns=CORRECTION_DDL_COLUMNS)
+    heads = heads.sort_values(["chunk", "chunk_pos"], kind="mergesort")
+    exits = exits.sort_values("chunk", kind="mergesort")
+    by_chunk = {c: g for c, g in heads.groupby("chunk", sort=False)}
+    first = heads.iloc[0]
+    guess = (_value(first.profile_postcode), _value(first.prev_latitude),
+             _value(first.prev_longitude), _value(first.profile_secs))
+    state = guess
+    for ex in exits.itertuples(index=False):
+        spec_exit = (_value(ex.after_pc), _value(ex.after_lat), _value(ex.after_lon),
+                     _value(ex.after_secs))
+        if state == guess:
+            state = spec_exit
+            continue
+        rows = by_chunk.get(ex.chunk)
+        synced = False
+        for r in rows.itertuples(index=False):
+            d, sp, fast, genuine = score_one(state, r.latitude, r.longitude, r.event_secs,
+                                             bool(r.rule_ucl), bool(r.rule_score))
+            out.append((int(r.kafka_partition), int(r.kafka_offset),
+                        None if state[0] is None else int(state[0]), int(state[3]), d, sp, fast,
+                        GENUINE_STATUS if genuine else FRAUD, None))
+            new_state = (_value(r.postcode), r.latitude, r.longitude, r.event_secs) if genuine else state
+            if genuine and r.status == GENUINE_STATUS:
+                synced = True
+                break
+            state = new_state
+        if synced:
+            state = spec_exit
+        elif ex.n_scorable > len(rows):
+            out.append((None, None, None, None, None, None, None, None, int(key[0])))
+            break
+    return pd.DataFrame(out, columns=CORRECTION_DDL_COLUMNS)
+
+
+CORRECTION_DDL_COLUMNS = [c.strip().split(" ")[0] for c in CORRECTION_DDL.split(",")]
+
+
+def _chunk_expr(hot_keys: list[int], chunk_micros: int):
+    if not hot_keys:
+        return F.lit(-1).cast("bigint")
+    return F.when(F.col("fold_key").isin(hot_keys),
+                  F.floor(F.unix_micros("broker_ts") / F.lit(chunk_micros)).cast("bigint")) \
+        .otherwise(F.lit(-1).cast("bigint"))
+
+
+def hot_threshold_for(messages: DataFrame, partitions: int) -> int:
+    """Messages above which one card would dominate a task: max(floor, rows / (2 * tasks))."""
+    return max(HOT_FLOOR, messages.count() // (2 * partitions))
+
+
+def hot_cards(messages: DataFrame, threshold: int) -> list[int]:
+    """Card numbers (by message key) with more than ``threshold`` messages.
+
+    Only the message-key column is scanned; the list is bounded by
+    rows / threshold and capped at MAX_HOT_KEYS (the busiest first).
+    """
+    counts = (messages.select(F.col("msg_key").try_cast("bigint").alias("k"))
+              .where(F.col("k").isNotNull()).groupBy("k").count()
+              .where(F.col("count") > threshold)
+              .orderBy(F.col("count").desc()).limit(MAX_HOT_KEYS))
+    return [r["k"] for r in counts.collect()]
+
+
+def _salted_profile(profile: DataFrame, hot_keys: list[int], lo_chunk: int, hi_chunk: int) -> DataFrame:
+    """One profile row per (card, chunk): chunk -1 for ordinary cards, every chunk for hot ones."""
+    if not hot_keys:
+        return profile.withColumn("chunk", F.lit(-1).cast("bigint"))
+    chunks = F.when(F.col("card_id").isin(hot_keys),
+                    F.sequence(F.lit(lo_chunk).cast("bigint"), F.lit(hi_chunk).cast("bigint"))) \
+        .otherwise(F.array(F.lit(-1).cast("bigint")))
+    return profile.withColumn("chunk", F.explode(chunks))
+
+
+def fold_input(decoded: DataFrame, profile: DataFrame, dim: DataFrame, partitions: int | None = None,
+               hot_keys: list[int] | None = None, chunk_micros: int = CHUNK_MICROS) -> DataFrame:
+    """Decoded messages (copies included) keyed, partitioned and sorted for the fold."""
     spark = decoded.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = decoded.withColumn("fold_key", fold_key()).repartition(n, "fold_key")
-    screen = screening_input(keyed, profile, dim, join_col="fold_key")
+    hot_keys = hot_keys or []
+    keyed = decoded.withColumn("fold_key", fold_key()) \
+        .withColumn("chunk", _chunk_expr(hot_keys, chunk_micros)) \
+        .repartition(n, "fold_key", "chunk")
+    if hot_keys:
+        span = decoded.agg(F.min("broker_ts").alias("lo"), F.max("broker_ts").alias("hi")).first()
+        lo = int(span["lo"].timestamp() * 1_000_000) // chunk_micros if span["lo"] else 0
+        hi = int(span["hi"].timestamp() * 1_000_000) // chunk_micros if span["hi"] else 0
+        salted = _salted_profile(profile, hot_keys, lo, hi)
+    else:
+        salted = _salted_profile(profile, [], 0, 0)
+    screen = screening_input(keyed, salted, dim, join_col="fold_key", extra_keys=["chunk"])
     return (screen
             .withColumn("broker_us", F.unix_micros("broker_ts"))
             .withColumn("event_secs", F.unix_seconds("event_time"))
             .withColumn("profile_secs", F.unix_seconds("profile_time"))
-            .select(*FOLD_INPUT)
-            .sortWithinPartitions("fold_key", "broker_us", "kafka_partition", "kafka_offset"))
+            .select(*FOLD_INPUT, "chunk")
+            .sortWithinPartitions("fold_key", "chunk", "broker_us", "kafka_partition", "kafka_offset"))
 
 
 def finish(folded: DataFrame) -> DataFrame:
@@ -161,13 +334,53 @@ def finish(folded: DataFrame) -> DataFrame:
             .withColumn("broker_ts", F.timestamp_micros("broker_us")))
 
 
+def _corrections(walked: DataFrame, head_rows: int) -> DataFrame:
+    """Per hot card, the rows whose outcome changes once the true state is carried in."""
+    hot = walked.where((F.col("chunk") >= 0) & F.col("reject_reason").isNull())
+    heads = hot.where(F.col("chunk_pos") < head_rows)
+    # Fresh column ids for the second side, so the cogroup never sees one input twice.
+    exit_cols = ["fold_key", "chunk", "chunk_pos", "after_pc", "after_lat", "after_lon", "after_secs"]
+    exits = hot.select(*[F.col(c).alias(c) for c in exit_cols]).groupBy("fold_key", "chunk").agg(
+        F.max_by(F.struct("after_pc", "after_lat", "after_lon", "after_secs"), "chunk_pos").alias("x"),
+        F.count(F.lit(1)).alias("n_scorable")) \
+        .select("fold_key", "chunk", "x.*", "n_scorable")
+    return heads.groupBy("fold_key").cogroup(exits.groupBy("fold_key")).applyInPandas(
+        _correct_card, CORRECTION_DDL)
+
+
 def last_genuine_state(decoded: DataFrame, profile: DataFrame, dim: DataFrame,
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None, hot_threshold: int | None = None,
+                       chunk_micros: int = CHUNK_MICROS, head_rows: int = HEAD_ROWS) -> DataFrame:
     """Every distinct message, scored in arrival order per card or rejected.
 
     Returns the screening columns plus ``broker_ts``, ``transaction_dt`` and
     ``payload`` for the sinks that need them.
     """
-    folded = fold_input(decoded, profile, dim, partitions).mapInArrow(_fold_batches,
-                                                                      FOLD_OUTPUT_DDL)
-    return finish(folded)
+    n = partitions or int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if hot_threshold is None:
+        hot_threshold = hot_threshold_for(decoded, n)
+    hot_keys = hot_cards(decoded, hot_threshold)
+    prepared = fold_input(decoded, profile, dim, partitions, hot_keys, chunk_micros)
+    if not hot_keys:
+        return finish(prepared.drop("chunk").mapInArrow(_fold_batches, FOLD_OUTPUT_DDL))
+    checkpoint_root(decoded.sparkSession)
+    walked = prepared.mapInArrow(_fold_chunk_batches, CHUNK_OUTPUT_DDL).checkpoint()
+    fixes = _corrections(walked, head_rows).checkpoint()
+    unresolved = fixes.where(F.col("unresolved_card").isNotNull()).select(
+        F.col("unresolved_card").alias("fold_key")).distinct()
+    changes = fixes.where(F.col("unresolved_card").isNull()).drop("unresolved_card")
+    if changes.count() <= BROADCAST_ROWS:
+        changes = F.broadcast(changes)
+    fixed = walked.join(changes, ["kafka_partition", "kafka_offset"], "left")
+    for c in COMPUTED:
+        fixed = fixed.withColumn(c, F.when(F.col("fix_status").isNotNull(), F.col(f"fix_{c}"))
+                                 .otherwise(F.col(c)))
+    settled = fixed.join(F.broadcast(unresolved), "fold_key", "left_anti").select(*PASS_THROUGH, *COMPUTED)
+    if unresolved.count() == 0:
+        return finish(settled)
+    redo = prepared.join(F.broadcast(unresolved), "fold_key", "left_semi") \
+        .withColumn("chunk", F.lit(-1).cast("bigint")) \
+        .repartition("fold_key").sortWithinPartitions("fold_key", "broker_us", "kafka_partition",
+                                                      "kafka_offset") \
+        .drop("chunk").mapInArrow(_fold_batches, FOLD_OUTPUT_DDL)
+    return finish(settled.unionByName(redo))

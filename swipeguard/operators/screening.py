@@ -57,11 +57,11 @@ def verdict(*flags: Column) -> Column:
     return F.when(any_flag, F.lit(FRAUD)).otherwise(F.lit(GENUINE_STATUS))
 
 
-def profile_columns(profile: DataFrame) -> DataFrame:
-    """The profile renamed for joining onto messages."""
+def profile_columns(profile: DataFrame, keep=()) -> DataFrame:
+    """The profile renamed for joining onto messages (``keep`` lists extra key columns)."""
     return profile.select("card_id", "ucl", F.col("postcode").alias("profile_postcode"),
                           F.col("transaction_time").alias("profile_time"), "score",
-                          F.lit(True).alias("has_profile"))
+                          F.lit(True).alias("has_profile"), *keep)
 
 
 def profile_lookup(decoded: DataFrame, profile: DataFrame) -> DataFrame:
@@ -99,17 +99,22 @@ def reject_reason() -> Column:
 
 
 def screening_input(decoded: DataFrame, profile: DataFrame, dim: DataFrame,
-                    join_col: str = "card_id") -> DataFrame:
+                    join_col: str = "card_id", extra_keys=()) -> DataFrame:
     """Decoded messages joined to profile and coordinates, with reasons and static rules.
 
     Rules 1 and 2 depend only on the message and the profile, so they are set
     here; rule 3 depends on the card's running state.  ``join_col`` names the
     message column matched with the profile's card id (the fold joins on its
-    partitioning key so the join reuses that shuffle).
+    partitioning key so the join reuses that shuffle); ``extra_keys`` are
+    further columns both sides carry and must match on.
     """
-    prof = profile_columns(profile).withColumnRenamed("card_id", "_p_card_id")
-    cond = (F.col(join_col) == F.col("_p_card_id")) & F.col("card_id").isNotNull()
-    df = decoded.join(prof, cond, "left").drop("_p_card_id")
+    prof = profile_columns(profile, extra_keys).withColumnRenamed("card_id", "_p_card_id")
+    cond = F.col(join_col) == F.col("_p_card_id")
+    for k in extra_keys:
+        prof = prof.withColumnRenamed(k, f"_p_{k}")
+        cond = cond & (F.col(k) == F.col(f"_p_{k}"))
+    cond = cond & F.col("card_id").isNotNull()
+    df = decoded.join(prof, cond, "left").drop("_p_card_id", *[f"_p_{k}" for k in extra_keys])
     df = with_coordinates(df, dim, "postcode", "")
     df = with_coordinates(df, dim, "profile_postcode", "prev_")
     df = df.withColumn("reject_reason", reject_reason())
