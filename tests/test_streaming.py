@@ -69,3 +69,14 @@ def test_replayed_batch_replaces_its_rows(spark, odd):
     sink(frozen, 7)
     assert spark.read.parquet(sink.ledger).count() == once
     assert sink.results(spark).count() == frozen.count()
+
+
+def test_screening_cycle_screens_every_message_once(spark, odd):
+    from swipeguard.streaming.cycle import screening_cycle
+    out = screening_cycle(spark, odd, max_periods=3).cache()
+    distinct = Inputs(spark, odd).message_log.select("kafka_partition", "kafka_offset").distinct().count()
+    assert out.count() == distinct
+    assert out.select("kafka_partition", "kafka_offset").distinct().count() == distinct
+    assert out.where(F.col("status").isNull() & F.col("reject_reason").isNull()).count() == 0
+    assert out.where(F.col("profile_version").isNull()).count() == 0
+    assert out.select("profile_version").distinct().count() >= 3
