@@ -11,7 +11,8 @@ Plan on tables (one shuffle of the messages):
    hash of its log position (bad payloads need no state; hashing spreads them
    instead of piling them into one null group), and a ``chunk``: -1, or for a
    *hot* card (one holding more than half of an evenly spread task's share of
-   the messages) the hour of its broker time, so it is spread over many tasks;
+   the messages) the time slice of its broker time, sized so each slice holds
+   about one task's share, so the card is spread over many tasks;
 2. ``repartition(fold_key, chunk)``; the profile joins on the same two keys
    (a hot card's one profile row is repeated once per chunk), so it reuses that
    partitioning, and the postcode joins are broadcast;
@@ -50,8 +51,9 @@ REJECT_BUCKETS = 1 << 20
 # A card is hot (split into time chunks) when it holds more than half of an
 # evenly spread task's share of the messages, and at least this many.
 HOT_FLOOR = 5_000
-# Chunk length for hot cards, in microseconds of broker time (one hour).
-CHUNK_MICROS = 3_600_000_000
+# Bounds of the chunk length for hot cards, in microseconds of broker time.
+MIN_CHUNK_MICROS = 1_000_000
+MAX_CHUNK_MICROS = 86_400_000_000
 # Rows per chunk the correcting pass may walk before refolding the card whole.
 HEAD_ROWS = 1000
 # Largest hot-key list the plan embeds, and largest correction set it broadcasts.
@@ -274,13 +276,8 @@ def _chunk_expr(hot_keys: list[int], chunk_micros: int):
         .otherwise(F.lit(-1).cast("bigint"))
 
 
-def hot_threshold_for(messages: DataFrame, partitions: int) -> int:
-    """Messages above which one card would dominate a task: max(floor, rows / (2 * tasks))."""
-    return max(HOT_FLOOR, messages.count() // (2 * partitions))
-
-
-def hot_cards(messages: DataFrame, threshold: int) -> list[int]:
-    """Card numbers (by message key) with more than ``threshold`` messages.
+def hot_card_counts(messages: DataFrame, threshold: int) -> list[tuple[int, int]]:
+    """(card, messages) for cards (by message key) with more than ``threshold`` messages.
 
     Only the message-key column is scanned; the list is bounded by
     rows / threshold and capped at MAX_HOT_KEYS (the busiest first).
@@ -289,7 +286,18 @@ def hot_cards(messages: DataFrame, threshold: int) -> list[int]:
               .where(F.col("k").isNotNull()).groupBy("k").count()
               .where(F.col("count") > threshold)
               .orderBy(F.col("count").desc()).limit(MAX_HOT_KEYS))
-    return [r["k"] for r in counts.collect()]
+    return [(r["k"], r["count"]) for r in counts.collect()]
+
+
+def hot_cards(messages: DataFrame, threshold: int) -> list[int]:
+    return [k for k, _ in hot_card_counts(messages, threshold)]
+
+
+def chunk_length(span_micros: int, busiest: int, total: int, partitions: int) -> int:
+    """Chunk length giving the busiest card about one task's share of rows per chunk."""
+    share = max(1, total // partitions)
+    length = span_micros * share // max(1, busiest)
+    return int(min(MAX_CHUNK_MICROS, max(MIN_CHUNK_MICROS, length)))
 
 
 def _salted_profile(profile: DataFrame, hot_keys: list[int], lo_chunk: int, hi_chunk: int) -> DataFrame:
@@ -303,7 +311,7 @@ def _salted_profile(profile: DataFrame, hot_keys: list[int], lo_chunk: int, hi_c
 
 
 def fold_input(decoded: DataFrame, profile: DataFrame, dim: DataFrame, partitions: int | None = None,
-               hot_keys: list[int] | None = None, chunk_micros: int = CHUNK_MICROS) -> DataFrame:
+               hot_keys: list[int] | None = None, chunk_micros: int = MAX_CHUNK_MICROS) -> DataFrame:
     """Decoded messages (copies included) keyed, partitioned and sorted for the fold."""
     spark = decoded.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -350,17 +358,25 @@ def _corrections(walked: DataFrame, head_rows: int) -> DataFrame:
 
 def last_genuine_state(decoded: DataFrame, profile: DataFrame, dim: DataFrame,
                        partitions: int | None = None, hot_threshold: int | None = None,
-                       chunk_micros: int = CHUNK_MICROS, head_rows: int = HEAD_ROWS) -> DataFrame:
+                       chunk_micros: int | None = None, head_rows: int = HEAD_ROWS) -> DataFrame:
     """Every distinct message, scored in arrival order per card or rejected.
 
     Returns the screening columns plus ``broker_ts``, ``transaction_dt`` and
-    ``payload`` for the sinks that need them.
+    ``payload`` for the sinks that need them.  By default a card is hot when
+    it holds more than half of one task's even share of the messages, and a hot
+    card's chunks are sized to hold about one task's share each.
     """
     n = partitions or int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = decoded.count()
     if hot_threshold is None:
-        hot_threshold = hot_threshold_for(decoded, n)
-    hot_keys = hot_cards(decoded, hot_threshold)
-    prepared = fold_input(decoded, profile, dim, partitions, hot_keys, chunk_micros)
+        hot_threshold = max(HOT_FLOOR, total // (2 * n))
+    counts = hot_card_counts(decoded, hot_threshold)
+    hot_keys = [k for k, _ in counts]
+    if hot_keys and chunk_micros is None:
+        span = decoded.agg((F.unix_micros(F.max("broker_ts")) - F.unix_micros(F.min("broker_ts")))
+                           .alias("us")).first()["us"] or 0
+        chunk_micros = chunk_length(span, counts[0][1], total, n)
+    prepared = fold_input(decoded, profile, dim, n, hot_keys, chunk_micros or MAX_CHUNK_MICROS)
     if not hot_keys:
         return finish(prepared.drop("chunk").mapInArrow(_fold_batches, FOLD_OUTPUT_DDL))
     checkpoint_root(decoded.sparkSession)

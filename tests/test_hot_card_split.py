@@ -21,3 +21,23 @@ def test_split_equals_sequential_walk(spark, odd, chunk_minutes, head_rows):
                                chunk_micros=chunk_minutes * 60 * 1_000_000, head_rows=head_rows)
     expected, _ = brute_force.screen_tables(odd)
     _same(expected, split.select(*SCREENED_COLUMNS))
+
+
+def test_chunk_length_gives_one_task_share():
+    from swipeguard.operators.fold import MAX_CHUNK_MICROS, MIN_CHUNK_MICROS, chunk_length
+    hour = 3_600_000_000
+    # A card with a third of 3M rows over 100 hours, 300 tasks: 10k rows per task -> 1 hour chunks.
+    assert chunk_length(100 * hour, 1_000_000, 3_000_000, 300) == hour
+    assert chunk_length(10 ** 15, 10, 10 ** 6, 1) == MAX_CHUNK_MICROS
+    assert chunk_length(1, 10 ** 9, 10, 100) == MIN_CHUNK_MICROS
+
+
+def test_default_split_is_exact_on_scale_tables(spark, sf001, monkeypatch):
+    from swipeguard.operators import fold
+    monkeypatch.setattr(fold, "HOT_FLOOR", 100)
+    inp = Inputs(spark, sf001)
+    decoded = decode_payload(inp.message_log)
+    assert hot_cards(decoded, 100), "the busy card is hot at this floor"
+    split = last_genuine_state(decoded, inp.profile, inp.dim, partitions=64, hot_threshold=None)
+    expected, _ = brute_force.screen_tables(sf001)
+    _same(expected, split.select(*SCREENED_COLUMNS))
