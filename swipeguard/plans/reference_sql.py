@@ -358,3 +358,41 @@ SELECT CAST(NULL AS INTEGER) AS kafka_partition, CAST(NULL AS BIGINT) AS kafka_o
        CAST(NULL AS VARCHAR) AS stream_reason, CAST(NULL AS VARCHAR) AS batch_reason
 WHERE false
 """
+
+# --- rebuild from the ledger (history plus streamed verdicts) -------------------
+
+REBUILD_CTES = f"""{FOLD_CTES},
+ledger_genuine AS (
+  SELECT card_id, amount, postcode, pos_id, {_hist_time('transaction_dt')} AS t
+  FROM card_transactions WHERE status = 'GENUINE'
+  UNION ALL
+  SELECT card_id, amount, postcode, pos_id, event_time FROM screened WHERE status = 'GENUINE'
+),
+r_last_ten AS (
+  SELECT * FROM (
+    SELECT card_id, amount, postcode, t,
+           row_number() OVER (PARTITION BY card_id ORDER BY t DESC NULLS LAST, pos_id DESC NULLS LAST,
+                              postcode DESC NULLS LAST, amount DESC NULLS LAST) AS rank
+    FROM ledger_genuine WHERE t IS NOT NULL) r
+  WHERE rank <= 10
+),
+rebuilt AS (
+  SELECT s.card_id, u.ucl, l.postcode, l.t AS transaction_time, s.score
+  FROM card_score s
+  JOIN (SELECT card_id, avg(amount) + 3 * stddev_pop(amount) AS ucl FROM r_last_ten GROUP BY card_id) u
+    ON s.card_id = u.card_id
+  JOIN (SELECT card_id, postcode, t FROM r_last_ten WHERE rank = 1) l ON s.card_id = l.card_id
+)"""
+REBUILT_PROFILE = f"WITH RECURSIVE {REBUILD_CTES} SELECT * FROM rebuilt"
+PROFILE_CHANGES = f"""WITH RECURSIVE {REBUILD_CTES}
+SELECT coalesce(o.card_id, n.card_id) AS card_id,
+       CASE WHEN o.card_id IS NULL THEN 'added' WHEN n.card_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.ucl AS old_ucl, n.ucl AS new_ucl, o.postcode AS old_postcode, n.postcode AS new_postcode,
+       o.transaction_time AS old_time, n.transaction_time AS new_time, o.score AS old_score, n.score AS new_score
+FROM profile o FULL OUTER JOIN rebuilt n ON o.card_id = n.card_id
+WHERE o.card_id IS NULL OR n.card_id IS NULL
+   OR o.postcode IS DISTINCT FROM n.postcode OR o.transaction_time IS DISTINCT FROM n.transaction_time
+   OR o.score IS DISTINCT FROM n.score
+   OR NOT ((o.ucl IS NULL AND n.ucl IS NULL)
+           OR coalesce(abs(o.ucl - n.ucl) <= 1e-9 * greatest(abs(o.ucl), abs(n.ucl)), false))
+"""
