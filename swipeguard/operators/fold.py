@@ -50,7 +50,7 @@ from .screening import FRAUD, GENUINE_STATUS, screening_input
 REJECT_BUCKETS = 1 << 20
 # A card is hot (split into time chunks) when it holds more than half of an
 # evenly spread task's share of the messages, and at least this many.
-HOT_FLOOR = 5_000
+HOT_FLOOR = 500_000
 # Bounds of the chunk length for hot cards, in microseconds of broker time.
 MIN_CHUNK_MICROS = 1_000_000
 MAX_CHUNK_MICROS = 86_400_000_000
