@@ -86,10 +86,6 @@ FROM (SELECT card_id, {_hist_time('transaction_dt')} AS t FROM card_transactions
 WHERE t IS NOT NULL GROUP BY card_id, t
 """
 HISTORY_TABLE = "SELECT card_id, member_id, amount, postcode, pos_id, transaction_dt, status FROM card_transactions"
-HISTORY_FROM_CSV = """
-SELECT card_id, member_id, amount, postcode, pos_id, NULLIF(transaction_dt, '') AS transaction_dt, status
-FROM card_transactions
-"""
 CARD_MEMBER_TABLE = "SELECT * FROM card_member"
 
 # --- postcode dimension and history checks -------------------------------------

@@ -76,3 +76,22 @@ def test_history_load_keeps_every_line(spark, odd):
     cols = ["card_id", "member_id", "amount", "postcode", "pos_id", "transaction_dt", "status"]
     assert ledger.select(*cols).exceptAll(hist.select(*cols)).count() == 0
     assert ledger.where(F.col("load_batch") != -1).count() == 0
+
+
+def test_hot_card_report_counts(spark, sf001):
+    import collections
+    report = screening_jobs.hot_card_report(spark, sf001, k=5).collect()
+    counts = collections.Counter()
+    seen = set()
+    for m in brute_force.rows(sf001, "transaction_stream"):
+        key = (m["kafka_partition"], m["kafka_offset"])
+        if key in seen:
+            continue
+        seen.add(key)
+        ok, d = brute_force.decode(m["payload"])
+        if ok:
+            counts[d["card_id"]] += 1
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    assert [(r.card_id, r.message_count) for r in report] == want
+    assert [r.rank for r in report] == [1, 2, 3, 4, 5]
+    assert report[0].share == pytest.approx(want[0][1] / len(seen))
