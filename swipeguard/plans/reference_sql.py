@@ -392,3 +392,8 @@ WHERE o.card_id IS NULL OR n.card_id IS NULL
    OR NOT ((o.ucl IS NULL AND n.ucl IS NULL)
            OR coalesce(abs(o.ucl - n.ucl) <= 1e-9 * greatest(abs(o.ucl), abs(n.ucl)), false))
 """
+
+# Copies of a log record are identical rows, so each record once is a DISTINCT.
+LOG_RECORDS_ONCE = """
+SELECT DISTINCT kafka_partition, kafka_offset, broker_ts, msg_key, payload FROM transaction_stream
+"""

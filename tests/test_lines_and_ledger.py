@@ -95,3 +95,24 @@ def test_hot_card_report_counts(spark, sf001):
     assert [(r.card_id, r.message_count) for r in report] == want
     assert [r.rank for r in report] == [1, 2, 3, 4, 5]
     assert report[0].share == pytest.approx(want[0][1] / len(seen))
+
+
+def test_surrogate_keys_are_stable_and_distinct(spark, odd):
+    first = screening_jobs.surrogate_key(spark, odd)
+    again = screening_jobs.surrogate_key(spark, odd)
+    assert first.exceptAll(again).count() == 0
+    n = first.count()
+    assert first.select("rowid").distinct().count() == n
+    assert first.where(~F.col("rowid").rlike("^[0-9a-f]{32}$")).count() == 0
+    distinct = spark.read.parquet(f"{odd}/transaction_stream.parquet").select(
+        "kafka_partition", "kafka_offset").distinct().count()
+    assert n == distinct
+
+
+def test_ledger_holds_history_and_scored_messages(spark, odd):
+    led = ingest_jobs.ledger_load(spark, odd)
+    hist = spark.read.parquet(f"{odd}/card_transactions.parquet").count()
+    scored = screening_jobs.Inputs(spark, odd).screened.where(F.col("status").isNotNull()).count()
+    assert led.where(F.col("origin") == "history").count() == hist
+    assert led.where(F.col("origin") == "stream").count() == scored
+    assert led.select("rowid").distinct().count() == hist + scored

@@ -80,3 +80,10 @@ def test_screening_cycle_screens_every_message_once(spark, odd):
     assert out.where(F.col("status").isNull() & F.col("reject_reason").isNull()).count() == 0
     assert out.where(F.col("profile_version").isNull()).count() == 0
     assert out.select("profile_version").distinct().count() >= 3
+
+
+def test_stream_source_delivers_each_record_once(spark, odd):
+    from compare import assert_same_rows, duck_rows
+    from swipeguard.plans import reference_sql
+    from swipeguard.streaming.jobs import stream_source
+    assert_same_rows(stream_source(spark, odd), duck_rows(odd, reference_sql.LOG_RECORDS_ONCE))
