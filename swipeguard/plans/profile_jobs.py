@@ -59,19 +59,18 @@ def card_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_tables(inp: Inputs, root: str) -> dict[str, str]:
     """Write the four staging tables as Snappy ORC; returns their paths.
 
+    The last ten are ranked once and staged; limit and last place are then
+    computed from the staged copy, so the ranking window runs a single time.
     Rewriting a staging folder replaces its earlier contents.
     """
-    last_ten = P.last_n_genuine(P.genuine_candidates(inp.history))
-    frames = {
-        "card_score": P.card_score(inp.card_member, inp.member_score),
-        "card_last_ten": last_ten,
-        "card_ucl": P.card_ucl(last_ten),
-        "card_zipcode": P.last_location(last_ten),
-    }
-    paths = {}
-    for name, df in frames.items():
-        paths[name] = f"{root}/{name}"
-        write_orc_snappy(df, paths[name])
+    spark = inp.spark
+    paths = {name: f"{root}/{name}" for name in ("card_score", "card_last_ten", "card_ucl",
+                                                  "card_zipcode")}
+    write_orc_snappy(P.card_score(inp.card_member, inp.member_score), paths["card_score"])
+    write_orc_snappy(P.last_n_genuine(P.genuine_candidates(inp.history)), paths["card_last_ten"])
+    last_ten = read_columnar(spark, paths["card_last_ten"], "orc")
+    write_orc_snappy(P.card_ucl(last_ten), paths["card_ucl"])
+    write_orc_snappy(P.last_location(last_ten), paths["card_zipcode"])
     return paths
 
 
