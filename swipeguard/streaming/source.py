@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 from ..schemas import MESSAGE_LOG_DDL
 
 
+# Default cap on records per micro-batch: a busy card's rows of one batch are
+# folded together in one task, so the batch size bounds that task's memory.
+MAX_OFFSETS_PER_TRIGGER = 2_000_000
+
+
 def kafka_source(spark: SparkSession, bootstrap_servers: str, topic: str,
-                 max_offsets_per_trigger: int | None = None, **options: str) -> DataFrame:
+                 max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
+                 **options: str) -> DataFrame:
     """Subscribe to one topic from the earliest offset of every partition.
 
-    Needs the Spark Kafka connector on the classpath.
+    Needs the Spark Kafka connector on the classpath.  Each micro-batch takes at
+    most ``max_offsets_per_trigger`` records (None for no cap).
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)

@@ -57,3 +57,19 @@ def test_score_changes_in_increments_equal_all_at_once(spark, sf001):
     twice = ST.merge_changes(first, changes.where(F.col("change_id") > mid))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.count() == once.select("member_id").distinct().count()
+
+
+def test_removing_a_fraud_message_changes_no_other_verdict(spark, odd):
+    from swipeguard.functions.decode import decode_payload
+    from swipeguard.operators.fold import last_genuine_state
+
+    inp = Inputs(spark, odd)
+    full = last_genuine_state(decode_payload(inp.message_log), inp.profile, inp.dim).cache()
+    frauds = full.where(F.col("status") == "FRAUD").select("kafka_partition", "kafka_offset") \
+        .orderBy("kafka_partition", "kafka_offset").limit(25)
+    kept_log = inp.message_log.join(frauds, ["kafka_partition", "kafka_offset"], "left_anti")
+    fewer = last_genuine_state(decode_payload(kept_log), inp.profile, inp.dim)
+    cols = ["kafka_partition", "kafka_offset", "status", "reject_reason", "prev_postcode", "prev_time"]
+    rest = full.join(frauds, ["kafka_partition", "kafka_offset"], "left_anti").select(*cols)
+    assert rest.exceptAll(fewer.select(*cols)).count() == 0
+    assert fewer.select(*cols).exceptAll(rest).count() == 0
