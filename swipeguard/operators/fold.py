@@ -311,8 +311,13 @@ def _salted_profile(profile: DataFrame, hot_keys: list[int], lo_chunk: int, hi_c
 
 
 def fold_input(decoded: DataFrame, profile: DataFrame, dim: DataFrame, partitions: int | None = None,
-               hot_keys: list[int] | None = None, chunk_micros: int = MAX_CHUNK_MICROS) -> DataFrame:
-    """Decoded messages (copies included) keyed, partitioned and sorted for the fold."""
+               hot_keys: list[int] | None = None, chunk_micros: int = MAX_CHUNK_MICROS,
+               span_micros: tuple[int, int] | None = None) -> DataFrame:
+    """Decoded messages (copies included) keyed, partitioned and sorted for the fold.
+
+    ``span_micros`` is the (first, last) broker time of the messages in epoch
+    microseconds; it is computed here when hot cards are given without it.
+    """
     spark = decoded.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot_keys = hot_keys or []
@@ -320,10 +325,8 @@ def fold_input(decoded: DataFrame, profile: DataFrame, dim: DataFrame, partition
         .withColumn("chunk", _chunk_expr(hot_keys, chunk_micros)) \
         .repartition(n, "fold_key", "chunk")
     if hot_keys:
-        span = decoded.agg(F.min("broker_ts").alias("lo"), F.max("broker_ts").alias("hi")).first()
-        lo = int(span["lo"].timestamp() * 1_000_000) // chunk_micros if span["lo"] else 0
-        hi = int(span["hi"].timestamp() * 1_000_000) // chunk_micros if span["hi"] else 0
-        salted = _salted_profile(profile, hot_keys, lo, hi)
+        lo_us, hi_us = span_micros or broker_span(decoded)
+        salted = _salted_profile(profile, hot_keys, lo_us // chunk_micros, hi_us // chunk_micros)
     else:
         salted = _salted_profile(profile, [], 0, 0)
     screen = screening_input(keyed, salted, dim, join_col="fold_key", extra_keys=["chunk"])
@@ -335,6 +338,13 @@ def fold_input(decoded: DataFrame, profile: DataFrame, dim: DataFrame, partition
             .sortWithinPartitions("fold_key", "chunk", "broker_us", "kafka_partition", "kafka_offset"))
 
 
+def broker_span(messages: DataFrame) -> tuple[int, int]:
+    """First and last broker time in epoch microseconds (0, 0 when empty)."""
+    row = messages.agg(F.unix_micros(F.min("broker_ts")).alias("lo"),
+                       F.unix_micros(F.max("broker_ts")).alias("hi")).first()
+    return (row["lo"] or 0, row["hi"] or 0)
+
+
 def finish(folded: DataFrame) -> DataFrame:
     """Turn the fold's integer times back into timestamps."""
     return (folded.withColumn("event_time", F.timestamp_seconds("event_secs"))
@@ -372,11 +382,10 @@ def last_genuine_state(decoded: DataFrame, profile: DataFrame, dim: DataFrame,
         hot_threshold = max(HOT_FLOOR, total // (2 * n))
     counts = hot_card_counts(decoded, hot_threshold)
     hot_keys = [k for k, _ in counts]
+    span = broker_span(decoded) if hot_keys else None
     if hot_keys and chunk_micros is None:
-        span = decoded.agg((F.unix_micros(F.max("broker_ts")) - F.unix_micros(F.min("broker_ts")))
-                           .alias("us")).first()["us"] or 0
-        chunk_micros = chunk_length(span, counts[0][1], total, n)
-    prepared = fold_input(decoded, profile, dim, n, hot_keys, chunk_micros or MAX_CHUNK_MICROS)
+        chunk_micros = chunk_length(span[1] - span[0], counts[0][1], total, n)
+    prepared = fold_input(decoded, profile, dim, n, hot_keys, chunk_micros or MAX_CHUNK_MICROS, span)
     if not hot_keys:
         return finish(prepared.drop("chunk").mapInArrow(_fold_batches, FOLD_OUTPUT_DDL))
     checkpoint_root(decoded.sparkSession)
