@@ -310,26 +310,37 @@ def _salted_profile(profile: DataFrame, hot_keys: list[int], lo_chunk: int, hi_c
     return profile.withColumn("chunk", F.explode(chunks))
 
 
-def fold_input(decoded: DataFrame, profile: DataFrame, dim: DataFrame, partitions: int | None = None,
-               hot_keys: list[int] | None = None, chunk_micros: int = MAX_CHUNK_MICROS,
-               span_micros: tuple[int, int] | None = None) -> DataFrame:
-    """Decoded messages (copies included) keyed, partitioned and sorted for the fold.
-
-    ``span_micros`` is the (first, last) broker time of the messages in epoch
-    microseconds; it is computed here when hot cards are given without it.
+def keyed_screen(decoded: DataFrame, profile: DataFrame, dim: DataFrame, partitions: int | None = None,
+                 hot_keys: list[int] | None = None, chunk_micros: int = MAX_CHUNK_MICROS,
+                 span_micros: tuple[int, int] | None = None) -> DataFrame:
+    """Decoded messages (copies included), keyed, partitioned once and screened.
+
+    Rows are hash-partitioned on (fold_key, chunk); the profile join uses the
+    same keys, so it adds no shuffle of the messages.  ``span_micros`` is the
+    (first, last) broker time in epoch microseconds, computed here when hot
+    cards are given without it.
     """
     spark = decoded.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = hot_keys or []
-    keyed = decoded.withColumn("fold_key", fold_key()) \
-        .withColumn("chunk", _chunk_expr(hot_keys, chunk_micros)) \
+    keyed = decoded.withColumn("fold_key", fold_key())
+    if not hot_keys:
+        # Nothing to slice: partition and join on the card key alone (a constant
+        # slice column would be folded away and cost a second exchange).
+        keyed = keyed.repartition(n, "fold_key")
+        return screening_input(keyed, profile, dim, join_col="fold_key") \
+            .withColumn("chunk", F.lit(-1).cast("bigint"))
+    keyed = keyed.withColumn("chunk", _chunk_expr(hot_keys, chunk_micros)) \
         .repartition(n, "fold_key", "chunk")
-    if hot_keys:
-        lo_us, hi_us = span_micros or broker_span(decoded)
-        salted = _salted_profile(profile, hot_keys, lo_us // chunk_micros, hi_us // chunk_micros)
-    else:
-        salted = _salted_profile(profile, [], 0, 0)
-    screen = screening_input(keyed, salted, dim, join_col="fold_key", extra_keys=["chunk"])
+    lo_us, hi_us = span_micros or broker_span(decoded)
+    salted = _salted_profile(profile, hot_keys, lo_us // chunk_micros, hi_us // chunk_micros)
+    return screening_input(keyed, salted, dim, join_col="fold_key", extra_keys=["chunk"])
+
+
+def fold_input(decoded: DataFrame, profile: DataFrame, dim: DataFrame, partitions: int | None = None,
+               hot_keys: list[int] | None = None, chunk_micros: int = MAX_CHUNK_MICROS,
+               span_micros: tuple[int, int] | None = None) -> DataFrame:
+    """Screened messages (copies included) sorted by key and arrival for the fold."""
+    screen = keyed_screen(decoded, profile, dim, partitions, hot_keys, chunk_micros, span_micros)
     return (screen
             .withColumn("broker_us", F.unix_micros("broker_ts"))
             .withColumn("event_secs", F.unix_seconds("event_time"))
@@ -352,6 +363,41 @@ def finish(folded: DataFrame) -> DataFrame:
             .withColumn("broker_ts", F.timestamp_micros("broker_us")))
 
 
+def plan_split(decoded: DataFrame, partitions: int, hot_threshold: int | None = None,
+               chunk_micros: int | None = None):
+    """Hot cards, slice length and broker-time span for spreading busy cards over tasks.
+
+    A card is hot when it holds more than half of one task's even share of the
+    messages (and at least HOT_FLOOR); slices give the busiest card about one
+    task's share each.  Returns (hot card ids, slice length, span or None).
+    """
+    total = decoded.count()
+    if hot_threshold is None:
+        hot_threshold = max(HOT_FLOOR, total // (2 * partitions))
+    counts = hot_card_counts(decoded, hot_threshold)
+    if not counts:
+        return [], chunk_micros or MAX_CHUNK_MICROS, None
+    span = broker_span(decoded)
+    if chunk_micros is None:
+        chunk_micros = chunk_length(span[1] - span[0], counts[0][1], total, partitions)
+    return [k for k, _ in counts], chunk_micros, span
+
+
+def distinct_screen(decoded: DataFrame, profile: DataFrame, dim: DataFrame,
+                    partitions: int | None = None) -> DataFrame:
+    """Screened distinct messages with one shuffle of the messages.
+
+    Copies of a record share its card key and broker time, so they land in
+    the same (fold_key, chunk) partition; dropping them after the profile join
+    needs no further exchange.
+    """
+    n = partitions or int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys, chunk_micros, span = plan_split(decoded, n)
+    screen = keyed_screen(decoded, profile, dim, n, hot_keys, chunk_micros, span)
+    return screen.dropDuplicates(["fold_key", "chunk", "kafka_partition", "kafka_offset"]) \
+        .drop("fold_key", "chunk")
+
+
 def _corrections(walked: DataFrame, head_rows: int) -> DataFrame:
     """Per hot card, the rows whose outcome changes once the true state is carried in."""
     hot = walked.where((F.col("chunk") >= 0) & F.col("reject_reason").isNull())
@@ -377,15 +423,8 @@ def last_genuine_state(decoded: DataFrame, profile: DataFrame, dim: DataFrame,
     card's chunks are sized to hold about one task's share each.
     """
     n = partitions or int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = decoded.count()
-    if hot_threshold is None:
-        hot_threshold = max(HOT_FLOOR, total // (2 * n))
-    counts = hot_card_counts(decoded, hot_threshold)
-    hot_keys = [k for k, _ in counts]
-    span = broker_span(decoded) if hot_keys else None
-    if hot_keys and chunk_micros is None:
-        chunk_micros = chunk_length(span[1] - span[0], counts[0][1], total, n)
-    prepared = fold_input(decoded, profile, dim, n, hot_keys, chunk_micros or MAX_CHUNK_MICROS, span)
+    hot_keys, chunk_micros, span = plan_split(decoded, n, hot_threshold, chunk_micros)
+    prepared = fold_input(decoded, profile, dim, n, hot_keys, chunk_micros, span)
     if not hot_keys:
         return finish(prepared.drop("chunk").mapInArrow(_fold_batches, FOLD_OUTPUT_DDL))
     checkpoint_root(decoded.sparkSession)

@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.decode import decode_payload
-from ..operators.fold import last_genuine_state
+from ..operators.fold import distinct_screen, last_genuine_state
 from ..operators.profile import build_profile
-from ..operators.screening import decoded_messages, screening_input
+from ..operators.screening import decoded_messages
 from ..session import use_utc
 from ..sources.postcodes import checked_broadcast, postcode_dimension
 from ..sources.tables import read_table
@@ -71,7 +71,7 @@ class Inputs:
     @cached_property
     def screen(self) -> DataFrame:
         """Distinct decoded messages with profile, coordinates, reasons, rules 1-2."""
-        return screening_input(self.decoded, self.profile, self.dim)
+        return distinct_screen(decode_payload(self.message_log), self.profile, self.dim)
 
     @cached_property
     def screened(self) -> DataFrame:

@@ -40,3 +40,27 @@ def test_ledger_status_filter_reaches_scan(spark, sf001):
     plan = _plan(scan)
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,GENUINE)]" in plan
     assert "ReadSchema: struct<card_id:bigint,status:string>" in plan
+
+
+def _message_exchanges(plan: str) -> int:
+    """Shuffles between the message-log scan and the first join above it."""
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "Scan parquet" in line and "transaction_stream" in line)
+    count = 0
+    for line in reversed(lines[:scan]):
+        if "Join" in line:
+            break
+        if "Exchange" in line and "Broadcast" not in line:
+            count += 1
+    return count
+
+
+def test_screen_and_fold_shuffle_messages_once(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        inp = Inputs(spark, sf001)
+        for df in (inp.screen, inp.screened):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert _message_exchanges(plan) == 1, plan
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
