@@ -58,19 +58,15 @@ def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decodable message with its card's profile, null fields when it has none."""
-    inp = Inputs(spark, data_dir)
-    return S.profile_lookup(inp.decoded, inp.profile)
+    return Inputs(spark, data_dir).screen.where(F.col("decode_ok")).select(
+        *MESSAGE_KEY, "card_id", "ucl", "profile_postcode", "profile_time", "score")
 
 
 def postcode_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates of each decodable message's postcode and its profile's last postcode."""
-    inp = Inputs(spark, data_dir)
-    rows = inp.decoded.where(F.col("decode_ok")).join(
-        S.profile_columns(inp.profile), "card_id", "left")
-    rows = S.postcode_enrich(rows, inp.dim)
-    return rows.select(*MESSAGE_KEY, "postcode", "latitude", "longitude",
-                       F.col("profile_postcode").alias("prev_postcode"), "prev_latitude",
-                       "prev_longitude")
+    return Inputs(spark, data_dir).screen.where(F.col("decode_ok")).select(
+        *MESSAGE_KEY, "postcode", "latitude", "longitude",
+        F.col("profile_postcode").alias("prev_postcode"), "prev_latitude", "prev_longitude")
 
 
 def unscorable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
