@@ -276,17 +276,25 @@ def _chunk_expr(hot_keys: list[int], chunk_micros: int):
         .otherwise(F.lit(-1).cast("bigint"))
 
 
-def hot_card_counts(messages: DataFrame, threshold: int) -> list[tuple[int, int]]:
-    """(card, messages) for cards (by message key) with more than ``threshold`` messages.
+def message_counts(messages: DataFrame, floor: int) -> tuple[int, list[tuple[int, int]]]:
+    """All messages, and (card, messages) for cards (by message key) with more than ``floor``.
 
-    Only the message-key column is scanned; the list is bounded by
-    rows / threshold and capped at MAX_HOT_KEYS (the busiest first).
+    One job: a rollup over the message-key column gives the per-card counts and
+    the grand total together.  The list is bounded by rows / floor.
     """
-    counts = (messages.select(F.col("msg_key").try_cast("bigint").alias("k"))
-              .where(F.col("k").isNotNull()).groupBy("k").count()
-              .where(F.col("count") > threshold)
-              .orderBy(F.col("count").desc()).limit(MAX_HOT_KEYS))
-    return [(r["k"], r["count"]) for r in counts.collect()]
+    rows = (messages.select(F.col("msg_key").try_cast("bigint").alias("k"))
+            .rollup("k").agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g"))
+            .where((F.col("g") == 1) | (F.col("k").isNotNull() & (F.col("n") > floor)))
+            .collect())
+    total = next((r["n"] for r in rows if r["g"] == 1), 0)
+    counts = sorted(((r["k"], r["n"]) for r in rows if r["g"] == 0), key=lambda kv: (-kv[1], kv[0]))
+    return total, counts
+
+
+def hot_card_counts(messages: DataFrame, threshold: int) -> list[tuple[int, int]]:
+    """(card, messages) for cards (by message key) with more than ``threshold`` messages,
+    the busiest first, at most MAX_HOT_KEYS."""
+    return message_counts(messages, threshold)[1][:MAX_HOT_KEYS]
 
 
 def hot_cards(messages: DataFrame, threshold: int) -> list[int]:
@@ -371,10 +379,11 @@ def plan_split(decoded: DataFrame, partitions: int, hot_threshold: int | None =
     messages (and at least HOT_FLOOR); slices give the busiest card about one
     task's share each.  Returns (hot card ids, slice length, span or None).
     """
-    total = decoded.count()
+    floor = HOT_FLOOR if hot_threshold is None else hot_threshold
+    total, counts = message_counts(decoded, floor)
     if hot_threshold is None:
         hot_threshold = max(HOT_FLOOR, total // (2 * partitions))
-    counts = hot_card_counts(decoded, hot_threshold)
+    counts = [kv for kv in counts if kv[1] > hot_threshold][:MAX_HOT_KEYS]
     if not counts:
         return [], chunk_micros or MAX_CHUNK_MICROS, None
     span = broker_span(decoded)
