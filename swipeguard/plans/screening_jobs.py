@@ -10,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.decode import decode_payload
 from ..functions.geo import distance_km
 from ..functions.keys import message_rowid
 from ..functions.render import transaction_line, verdict_line
 from ..functions.timeparse import parse_history_time, parse_stream_time
 from ..operators import screening as S
+from ..operators.fold import last_genuine_state as fold
 from ..operators.state import upsert_last_genuine
 from ..schemas import SCREENED_COLUMNS
 from ..session import work_dir
 from . import ledger
 from .inputs import Inputs
+from .publish import publish, read_current
 
 MESSAGE_KEY = S.MESSAGE_KEY
 
@@ -166,18 +169,22 @@ def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_replay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole message table as one batch, writing ledger, quarantine and card state.
 
-    The fold runs once: its output is written as a work table, and the three
-    sinks and the returned rows are read from it.
+    The profile is published first and read back, so the fold and the card-state
+    update share one build; the fold runs once, its output is written as a work
+    table, and the three sinks and the returned rows are read from it.
     """
     inp = Inputs(spark, data_dir)
     root = work_dir(spark, "batch_replay")
-    inp.screened.write.mode("overwrite").parquet(f"{root}/screened")
+    publish(inp.profile, f"{root}/profile")
+    profile = read_current(spark, f"{root}/profile")
+    fold(decode_payload(inp.message_log), profile, inp.dim).write.mode("overwrite") \
+        .parquet(f"{root}/screened")
     screened = spark.read.parquet(f"{root}/screened")
     ledger.write_batch(ledger.stream_rows(screened, 0), f"{root}/ledger")
     (screened.where(F.col("reject_reason").isNotNull())
      .select(*MESSAGE_KEY, "payload", "reject_reason")
      .write.mode("overwrite").parquet(f"{root}/quarantine"))
-    upsert_last_genuine(inp.profile, screened).write.mode("overwrite").parquet(f"{root}/card_state")
+    upsert_last_genuine(profile, screened).write.mode("overwrite").parquet(f"{root}/card_state")
     return screened.select(*SCREENED_COLUMNS)
 
 
