@@ -57,7 +57,7 @@ class Inputs:
     @cached_property
     def dim(self) -> DataFrame:
         """The postcode dimension, broadcast when its size check passes."""
-        return checked_broadcast(self.postcodes)
+        return checked_broadcast(self.postcodes, bound=self.table("postcodes"))
 
     @cached_property
     def profile(self) -> DataFrame:

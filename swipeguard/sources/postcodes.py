@@ -30,9 +30,15 @@ def postcode_dimension(postcode_file: DataFrame) -> DataFrame:
             .select("postcode", *[F.col(f"r.{c}").alias(c) for c in _COLUMNS if c != "postcode"]))
 
 
-def checked_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(dim)`` if it has at most ``limit`` rows, else ``dim`` unchanged."""
-    if dim.count() <= limit:
+def checked_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                      bound: DataFrame | None = None) -> DataFrame:
+    """``broadcast(dim)`` if it has at most ``limit`` rows, else ``dim`` unchanged.
+
+    ``bound`` may name a frame with at least as many rows as ``dim`` whose count
+    is cheaper (the raw file, counted from Parquet footers, bounds the dimension
+    built from it).
+    """
+    if (bound if bound is not None else dim).count() <= limit:
         return F.broadcast(dim)
     return dim
 
