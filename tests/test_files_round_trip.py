@@ -71,3 +71,13 @@ def test_columnar_landing_round_trips_exactly(spark):
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
         assert back.where("transaction_dt = ''").count() == 1
         assert back.where("transaction_dt IS NULL").count() == 1
+
+
+def test_postcode_file_later_line_wins(spark):
+    from swipeguard.sources.postcodes import postcode_dimension
+    from swipeguard.sources.text_files import read_postcode_csv
+    folder = _csv(["00746,18.1,-66.7,Ponce,Region A,PO1", "10001,40.0,-74.0,Town,Region B,PO2",
+                   "00746,18.2,-66.8,Ponce,Region A,PO3"])
+    dim = {r.postcode: r for r in postcode_dimension(read_postcode_csv(spark, folder)).collect()}
+    assert set(dim) == {746, 10001}
+    assert (dim[746].latitude, dim[746].post_id) == (18.2, "PO3")
