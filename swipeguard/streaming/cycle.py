@@ -40,9 +40,13 @@ PERIOD = dt.timedelta(hours=4)
 
 
 def _land_period(log: DataFrame, lo, hi, path: str) -> None:
-    """Write the messages with broker time in [lo, hi) as one new source folder."""
+    """Write the messages with broker time in [lo, hi) as one new source folder.
+
+    All files of the folder arrive in the same micro-batch, and the stream
+    orders each card's rows itself, so the write stays parallel.
+    """
     part = log.where((F.col("broker_ts") >= F.lit(lo)) & (F.col("broker_ts") < F.lit(hi)))
-    part.coalesce(1).sortWithinPartitions("broker_ts").write.mode("overwrite").parquet(path)
+    part.write.mode("overwrite").parquet(path)
 
 
 def screening_cycle(spark: SparkSession, data_dir: str, period: dt.timedelta = PERIOD,
