@@ -35,6 +35,7 @@ from ..session import work_dir
 from ..sources.incremental import record_mark, rows_since
 from ..sources.postcodes import checked_broadcast
 from .jobs import run_available
+from .scoring import partitioned_profile
 
 PERIOD = dt.timedelta(hours=4)
 
@@ -78,8 +79,9 @@ def screening_cycle(spark: SparkSession, data_dir: str, period: dt.timedelta = P
         end = start + period
         _land_period(log, start, end, f"{root}/source/period{index:06d}")
         profile_path = complete_versions(spark, f"{root}/profile")[-1]
-        profile = spark.read.parquet(profile_path)
+        profile = partitioned_profile(spark.read.parquet(profile_path))
         sink = run_available(spark, source, profile, dim, f"{root}/stream")
+        profile.unpersist()
         top = spark.read.parquet(sink.verdicts).agg(F.max("batch_id")).first()[0]
         top = done if top is None else top
         versions += [(b, profile_path.rsplit("/", 1)[-1]) for b in range(done + 1, top + 1)]

@@ -48,6 +48,7 @@ def test_stream_in_batches_with_restart_equals_fold(spark, odd):
     assert ledger.count() == batch.where(F.col("status").isNotNull()).count()
     assert ledger.select("rowid").distinct().count() == ledger.count()
     assert os.path.isdir(f"{root}/run/out/feed")
+    profile.unpersist()
 
 
 def test_replayed_batch_replaces_its_rows(spark, odd):
