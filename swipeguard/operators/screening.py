@@ -64,13 +64,6 @@ def profile_columns(profile: DataFrame, keep=()) -> DataFrame:
                           F.lit(True).alias("has_profile"), *keep)
 
 
-def profile_lookup(decoded: DataFrame, profile: DataFrame) -> DataFrame:
-    """Each decodable message with its card's profile (null fields when it has none)."""
-    return (decoded.where(F.col("decode_ok"))
-            .join(profile_columns(profile), "card_id", "left")
-            .select(*MESSAGE_KEY, "card_id", "ucl", "profile_postcode", "profile_time", "score"))
-
-
 def with_coordinates(df: DataFrame, dim: DataFrame, postcode_col: str, prefix: str) -> DataFrame:
     """Left-join coordinates of ``postcode_col`` as ``<prefix>latitude/longitude``."""
     coords = coordinates(dim, "_c_")
@@ -80,13 +73,6 @@ def with_coordinates(df: DataFrame, dim: DataFrame, postcode_col: str, prefix: s
             .drop("_c_postcode"))
 
 
-def postcode_enrich(lookup: DataFrame, dim: DataFrame) -> DataFrame:
-    """Coordinates of each message's postcode and of its profile's last postcode."""
-    df = with_coordinates(lookup, dim, "postcode", "")
-    df = with_coordinates(df, dim, "profile_postcode", "prev_")
-    return df
-
-
 def reject_reason() -> Column:
     """First reason a message cannot be scored, or null."""
     no_profile = (F.col("has_profile").isNull() | F.col("ucl").isNull() | F.col("score").isNull())
