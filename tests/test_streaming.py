@@ -88,3 +88,22 @@ def test_stream_source_delivers_each_record_once(spark, odd):
     from swipeguard.plans import reference_sql
     from swipeguard.streaming.jobs import stream_source
     assert_same_rows(stream_source(spark, odd), duck_rows(odd, reference_sql.LOG_RECORDS_ONCE))
+
+
+def test_sink_can_print_the_feed(spark, odd, capfd):
+    inp = Inputs(spark, odd)
+    rows = inp.screened.where(F.col("status").isNotNull()).limit(5) \
+        .withColumn("card_id", F.col("card_id").cast("string")) \
+        .withColumn("member_id", F.col("member_id").cast("string")) \
+        .withColumn("pos_id", F.col("pos_id").cast("string")) \
+        .withColumn("broker_us", F.unix_micros("broker_ts")) \
+        .withColumn("event_secs", F.unix_seconds("event_time")) \
+        .withColumn("prev_secs", F.unix_seconds("prev_time")) \
+        .select("kafka_partition", "kafka_offset", "broker_us", "card_id", "member_id", "amount", "pos_id",
+                "postcode", "transaction_dt", "payload", "event_secs", "reject_reason", "rule_ucl",
+                "rule_score", "prev_postcode", "prev_secs", "distance_km", "speed_kmps", "rule_speed",
+                "status").cache()
+    sink = ScreeningSink(tempfile.mkdtemp(prefix="print-test-"), print_feed=True)
+    sink(rows, 0)
+    lines = spark.read.text(f"{sink.feed}/batch_id=0").count()
+    assert lines == rows.count() == 5
