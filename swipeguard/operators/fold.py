@@ -13,9 +13,10 @@ Plan on tables (one shuffle of the messages):
    *hot* card (one holding more than half of an evenly spread task's share of
    the messages) the time slice of its broker time, sized so each slice holds
    about one task's share, so the card is spread over many tasks;
-2. ``repartition(fold_key, chunk)``; the profile joins on the same two keys
-   (a hot card's one profile row is repeated once per chunk), so it reuses that
-   partitioning, and the postcode joins are broadcast;
+2. ``repartition(fold_key, chunk)`` (just ``fold_key`` when no card is hot);
+   the profile joins on the same keys (a hot card's one profile row is
+   repeated once per chunk), so it reuses that partitioning, and the postcode
+   joins are broadcast;
 3. ``sortWithinPartitions`` by key and arrival and one ``mapInArrow`` pass that
    walks the rows, carrying state across Arrow batches (memory stays bounded
    by one batch).  Copies of a record sort next to each other and are dropped.
