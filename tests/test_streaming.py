@@ -107,3 +107,23 @@ def test_sink_can_print_the_feed(spark, odd, capfd):
     sink(rows, 0)
     lines = spark.read.text(f"{sink.feed}/batch_id=0").count()
     assert lines == rows.count() == 5
+
+
+def test_cycle_first_period_equals_batch_fold_of_its_messages(spark, odd):
+    import datetime as dt
+
+    from swipeguard.functions.decode import decode_payload
+    from swipeguard.operators.fold import last_genuine_state
+    from swipeguard.streaming.cycle import screening_cycle
+
+    inp = Inputs(spark, odd)
+    log = inp.message_log
+    span = log.agg(F.min("broker_ts").alias("lo"), F.max("broker_ts").alias("hi")).first()
+    period = (span["hi"] - span["lo"]) / 2 + dt.timedelta(seconds=1)
+    out = screening_cycle(spark, odd, period=period, max_periods=None).cache()
+    first_version = out.agg(F.min("profile_version")).first()[0]
+    first = out.where(F.col("profile_version") == first_version).drop("profile_version")
+    early = log.where(F.col("broker_ts") < F.lit(span["lo"] + period))
+    batch = last_genuine_state(decode_payload(early), inp.profile, inp.dim).select(*first.columns)
+    assert first.count() == early.select("kafka_partition", "kafka_offset").distinct().count()
+    assert first.exceptAll(batch).count() == 0 and batch.exceptAll(first).count() == 0
