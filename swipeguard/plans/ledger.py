@@ -19,6 +19,10 @@ HISTORY_BATCH = -1
 LEDGER_COLUMNS = ["rowid", "card_id", "member_id", "amount", "postcode", "pos_id",
                   "transaction_dt", "event_time", "status", "kafka_partition", "kafka_offset",
                   "load_batch"]
+# Declared, so an empty ledger (no batch folders yet) still reads as zero rows.
+LEDGER_SCHEMA = ("rowid STRING, card_id BIGINT, member_id BIGINT, amount DOUBLE, postcode INT, "
+                 "pos_id BIGINT, transaction_dt STRING, event_time TIMESTAMP, status STRING, "
+                 "kafka_partition INT, kafka_offset BIGINT, load_batch BIGINT")
 
 
 def history_rows(history: DataFrame) -> DataFrame:
@@ -55,6 +59,6 @@ def load_history(history: DataFrame, ledger_root: str) -> None:
 
 def scan_ledger(spark: SparkSession, ledger_root: str) -> DataFrame:
     """The ledger with an ``origin`` column: 'history' for batch -1, else 'stream'."""
-    df = spark.read.parquet(ledger_root)
+    df = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_root)
     origin = F.when(F.col("load_batch") == HISTORY_BATCH, F.lit("history")).otherwise(F.lit("stream"))
     return df.withColumn("origin", origin)

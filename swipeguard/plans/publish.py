@@ -25,6 +25,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[str]:
     """Paths of the complete versions under ``root``, oldest first."""
     fs, hroot = _fs(spark, root)

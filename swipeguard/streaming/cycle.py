@@ -95,7 +95,7 @@ def screening_cycle(spark: SparkSession, data_dir: str, period: dt.timedelta = P
         mark = end
         record_mark(spark, f"{root}/marks", "score_updates", mark)
         # Rebuild from the ledger: history plus every streamed verdict so far.
-        streamed = spark.read.parquet(sink.ledger).drop("batch_id")
+        streamed = ledger.scan_ledger(spark, sink.ledger)
         full = ledger.scan_ledger(spark, ledger_root).select(
             "card_id", "amount", "postcode", "pos_id", "event_time", "status").unionByName(
             streamed.select("card_id", "amount", "postcode", "pos_id", "event_time", "status"))
