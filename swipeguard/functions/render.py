@@ -1,10 +1,11 @@
 """Render transactions and profiles as comma-separated text lines.
 
-Field order follows the record classes of the original application:
-a transaction is ``card,amount,member,pos,postcode,time`` and a profile is
-``card,ucl,postcode,score,time``.  Doubles print like Java's ``Double.toString``
-(which Spark's cast to string follows): ``120.0``, ``11.4``, ``1.0E7``.
-A null field prints as ``null``.
+The line formats are fixed: a transaction is
+``card,amount,member,pos,postcode,time`` and a profile is
+``card,ucl,postcode,score,time``.  Doubles print in their shortest exact form
+with at least one decimal, in scientific notation from 10^7 up or below 10^-3
+(Spark's cast to string): ``120.0``, ``11.4``, ``1.0E7``.  A null field prints
+as ``null``.
 """
 
 from __future__ import annotations
