@@ -227,21 +227,22 @@ def hot_card_report(spark: SparkSession, data_dir: str, k: int = 100) -> DataFra
     """The ``k`` busiest cards of the message log, and whether the verdict fold splits them.
 
     Per card: distinct decodable messages, their share of all distinct messages,
-    and ``split`` when the card passes the fold's hot threshold for this
-    session's shuffle partitions.  Helps size partitions and slice length.
+    and ``split`` when the fold's own plan for this session's shuffle partitions
+    cuts the card into time slices.  Helps size partitions and slice length.
     """
-    from ..operators.fold import HOT_FLOOR
+    from ..operators.fold import plan_split
 
     inp = Inputs(spark, data_dir)
     msgs = inp.decoded
     total = msgs.count()
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    threshold = max(HOT_FLOOR, total // (2 * n))
+    split_cards = plan_split(decode_payload(inp.message_log), n)[0]
     per_card = (msgs.where(F.col("decode_ok")).groupBy("card_id")
                 .agg(F.count(F.lit(1)).alias("message_count")))
     order = [F.col("message_count").desc(), F.col("card_id").asc()]
     top = per_card.orderBy(*order).limit(k)
+    split = F.col("card_id").isin(split_cards) if split_cards else F.lit(False)
     # The window runs over at most k rows, after the distributed top-k.
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "card_id",
                       "message_count", (F.col("message_count") / F.lit(max(total, 1))).alias("share"),
-                      (F.col("message_count") > F.lit(threshold)).alias("split"))
+                      split.alias("split"))

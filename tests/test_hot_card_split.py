@@ -41,3 +41,13 @@ def test_default_split_is_exact_on_scale_tables(spark, sf001, monkeypatch):
     split = last_genuine_state(decoded, inp.profile, inp.dim, partitions=64, hot_threshold=None)
     expected, _ = brute_force.screen_tables(sf001)
     _same(expected, split.select(*SCREENED_COLUMNS))
+
+
+def test_report_split_flag_agrees_with_the_fold_plan(spark, sf001, monkeypatch):
+    from swipeguard.operators import fold
+    from swipeguard.plans.screening_jobs import hot_card_report
+    monkeypatch.setattr(fold, "HOT_FLOOR", 100)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    planned, _, _ = fold.plan_split(decode_payload(Inputs(spark, sf001).message_log), n)
+    flagged = [r.card_id for r in hot_card_report(spark, sf001, k=20).collect() if r.split]
+    assert planned and sorted(flagged) == sorted(planned)
