@@ -3,17 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 #: Rows handed to the Python code at a time, so that long texts are not all copied at once.
 ROWS_AT_ONCE = 256
 
+T = TypeVar("T")
 TextWorker = Callable[[list[str]], list[list]]
 
 
+def share_file(spark: SparkSession, path: str) -> Broadcast:
+    """Broadcast a model file's bytes, read here, with room for what workers build from them."""
+    with open(path, "rb") as file:
+        return spark.sparkContext.broadcast({"content": file.read()})
+
+
+def built_once(shared: Broadcast, build: Callable[[bytes], T]) -> T:
+    """``build(content)`` of a shared file, kept by the Python worker for its later tasks.
+
+    A worker holds a broadcast value as long as tasks use it, so caches inside live on too.
+    """
+    held = shared.value
+    if "built" not in held:
+        held["built"] = build(held["content"])
+    return held["built"]
+
+
 def add_text_columns(df: DataFrame, text_col: str, new: str,
                      make_worker: Callable[[], TextWorker]) -> DataFrame:
     """``df`` with the columns declared in ``new`` (a DDL string) appended.

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from swipeguard.llm.arrow_map import TextWorker, add_text_columns
+from swipeguard.llm.arrow_map import TextWorker, add_text_columns, built_once, share_file
 
 #: Different space-separated pieces of text remembered per task.
 REMEMBERED_PIECES = 400_000
@@ -116,7 +116,7 @@ class AutomatonTokenizer:
     space are encoded once and remembered; tokens never span white space.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str | bytes):
         spec = json.loads(tokenizer_json)
         model = spec["model"]
         self.end = model.get("end_of_word_suffix") or ""
@@ -130,7 +130,8 @@ class AutomatonTokenizer:
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         made = {a + b for a, b in merges}
         self.automaton = MergeAutomaton(merges, {t for t in self.ids if t not in made})
-        library = Tokenizer.from_str(tokenizer_json)
+        library = Tokenizer.from_buffer(tokenizer_json) if isinstance(tokenizer_json, bytes) else (
+            Tokenizer.from_str(tokenizer_json))
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         self.words: dict[str, tuple[int, ...]] = {}
         self.pieces: dict[bytes, tuple[int, str, str]] = {}
@@ -205,13 +206,8 @@ class AutomatonTokenizer:
                 sha256(" ".join(p[2] for p in pieces).encode()).hexdigest())
 
 
-def _read_whole(path: str) -> str:
-    with open(path, encoding="utf-8") as file:
-        return file.read()
-
-
 def _encode_worker(spec, digests: bool) -> TextWorker:
-    tokenizer = AutomatonTokenizer(spec.value)
+    tokenizer = built_once(spec, AutomatonTokenizer)
     if digests:
         return lambda texts: list(zip(*map(tokenizer.digest, texts)))
 
@@ -228,7 +224,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     The tokenizer file is read by the driver and broadcast; its size does not depend on
     the data.  Columns that already have these names are replaced.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(_read_whole(tokenizer_file))
+    spec = share_file(docs.sparkSession, tokenizer_file)
     return add_text_columns(docs, text_col, "token_ids array<int>, decoded_text string",
                             lambda: _encode_worker(spec, digests=False))
 
@@ -238,7 +234,7 @@ def encoding_digests(docs: DataFrame, tokenizer_file: str, text_col: str = "text
 
     For comparing two encodings of a corpus without moving the tokens.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(_read_whole(tokenizer_file))
+    spec = share_file(docs.sparkSession, tokenizer_file)
     return add_text_columns(docs, text_col,
                             "n_tokens long, ids_sha256 string, decoded_sha256 string",
                             lambda: _encode_worker(spec, digests=True))

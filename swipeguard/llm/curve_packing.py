@@ -12,9 +12,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from swipeguard.llm.arrow_map import TextWorker, add_text_columns
+from swipeguard.llm.arrow_map import TextWorker, add_text_columns, built_once, share_file
 from swipeguard.llm.ordering import with_running_start
-from swipeguard.llm.token_bytes import PieceEncoder, read_tokenizer
+from swipeguard.llm.token_bytes import PieceEncoder
 from swipeguard.session import work_dir
 
 DIMENSIONS = 4
@@ -50,7 +50,7 @@ def hilbert_key(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _place_worker(spec, end_id: int) -> TextWorker:
-    encoder = PieceEncoder(spec.value)
+    encoder = built_once(spec, PieceEncoder)
     size = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
     directions = np.random.default_rng(7).choice(
         np.array([-1, 1], dtype=np.float32), size=(size, DIMENSIONS))
@@ -87,8 +87,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
     The encoded documents are stored once.  Only their keys and lengths are sorted.
     """
     spark = docs.sparkSession
-    spec = spark.sparkContext.broadcast(read_tokenizer(tokenizer_file))
-    wide = "<u2" if PieceEncoder(spec.value).dtype.itemsize == 2 else "<u4"
+    spec = share_file(spark, tokenizer_file)
+    stored = PieceEncoder(spec.value["content"]).dtype
     path = work_dir(spark, "encoded")
     (add_text_columns(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")), "body",
                       "curve_key long, doc_tokens long, packed binary",
@@ -110,7 +110,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
         for batch in batches:
             pieces: list[tuple] = []
             for doc, packed, tokens, first in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.frombuffer(packed, dtype=wide).astype("<u4").tobytes()
+                ids = np.frombuffer(packed, dtype=stored).astype("<u4").tobytes()
                 at = 0
                 while at < tokens:
                     offset = (first + at) % length

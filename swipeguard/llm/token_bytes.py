@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import os
 import re
+from array import array
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 500_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
 
@@ -20,12 +23,14 @@ class PieceEncoder:
     tokenizer drops white space, else before a space that follows a visible character.
     """
 
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+    def __init__(self, tokenizer_json: bytes):
+        self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.drops_space = '"Removed"' in json.dumps(json.loads(tokenizer_json)["pre_tokenizer"])
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor share its cores
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.known: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> list[str]:
@@ -38,20 +43,12 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text, without special tokens added."""
-        known, out = self.known, []
-        for text in texts:
-            if len(known) > REMEMBERED_PIECES:
-                known.clear()
-            pieces = self._pieces(text)
-            if new := [p for p in dict.fromkeys(pieces) if p not in known]:
-                for piece, found in zip(new, self.tokenizer.encode_batch_fast(
-                        new, add_special_tokens=False)):
-                    known[piece] = np.array(found.ids, dtype=self.dtype).tobytes()
-            out.append(b"".join(map(known.__getitem__, pieces)))
-        return out
-
-
-def read_tokenizer(path: str) -> str:
-    """The text of a tokenizer file, to be broadcast to the tasks."""
-    with open(path, encoding="utf-8") as file:
-        return file.read()
+        known = self.known
+        if len(known) > REMEMBERED_PIECES:
+            known.clear()
+        cut = [self._pieces(text) for text in texts]
+        if new := [p for p in dict.fromkeys(chain.from_iterable(cut)) if p not in known]:
+            for piece, found in zip(new, self.tokenizer.encode_batch_fast(
+                    new, add_special_tokens=False)):
+                known[piece] = array(self.code, found.ids).tobytes()
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]

@@ -27,7 +27,8 @@ import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window, functions as F
 
-from swipeguard.llm.token_bytes import PieceEncoder, read_tokenizer
+from swipeguard.llm.arrow_map import built_once, share_file
+from swipeguard.llm.token_bytes import PieceEncoder
 from swipeguard.session import work_dir
 
 FRAME_BYTES = 1 << 20
@@ -125,10 +126,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     file left by a lost or repeated task is in no list and never read.
     """
     spark = docs.sparkSession
-    spec = spark.sparkContext.broadcast(read_tokenizer(tokenizer_file))
+    spec = share_file(spark, tokenizer_file)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, first_id = PieceEncoder(spec.value), None, None
+        encoder, writer, first_id = built_once(spec, PieceEncoder), None, None
         end = struct.pack("<I", end_id)
         store, base = _open_store(folder)
         path = f"{base}/tokens-{uuid.uuid4().hex}.zst"
