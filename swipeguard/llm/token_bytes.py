@@ -7,14 +7,19 @@ import os
 import re
 from array import array
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 1_000_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
 
+#: Byte-level vocabularies write bytes that do not print as the characters from 256 on, in order.
+BYTE_SYMBOLS = {byte: 256 + place for place, byte in enumerate(
+    [*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 
 class PieceEncoder:
     """Encode texts exactly as the tokenizer does, as little-endian ids joined in one ``bytes``.
@@ -28,9 +33,11 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.drops_space = '"Removed"' in json.dumps(json.loads(tokenizer_json)["pre_tokenizer"])
+        self.ignores_case = '"Lowercase"' in json.dumps(json.loads(tokenizer_json)["normalizer"])
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor share its cores
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
+        self.merge = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> list[str]:
@@ -41,6 +48,32 @@ class PieceEncoder:
         first, *rest = text.split(" ")
         return [first, *[" " + r for r in rest]]
 
+    def _parts(self, piece: str) -> tuple[str, ...]:
+        """A new piece as parts that are encoded alike and more likely known.
+
+        One mark after a letter is always split off by the tokenizer, and case may not count.
+        """
+        if self.ignores_case and piece.isascii() and "<" not in piece:
+            piece = piece.lower()
+        if piece[-1:] in (",", ".") and piece[-2:-1].isalpha():
+            return piece[:-1], piece[-1]
+        return (piece,)
+
+    def _plain_word(self, word: str) -> str | None:
+        """The symbols of a piece that is just one word of common letters; None for all others.
+
+        Normalizing and splitting leave such a word whole, so its symbols can go straight to
+        the tokenizer's merges, which halves the time for a new word.
+        """
+        letters = word[1:] if word[:1] == " " else word
+        if not letters.isalpha() or max(letters) >= "\u0530" or "Σ" in letters:
+            return None
+        if self.ignores_case:
+            word = letters = letters.lower()
+        if not letters.isalpha() or not is_normalized("NFC", letters):
+            return None
+        return word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text, without special tokens added."""
         known = self.known
@@ -48,7 +81,17 @@ class PieceEncoder:
             known.clear()
         cut = [self._pieces(text) for text in texts]
         if new := [p for p in dict.fromkeys(chain.from_iterable(cut)) if p not in known]:
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(
-                    new, add_special_tokens=False)):
-                known[piece] = array(self.code, found.ids).tobytes()
+            parts = [self._parts(p) for p in new]
+            mixed = []
+            for word in dict.fromkeys(chain.from_iterable(parts)):
+                if word not in known:
+                    if (plain := self._plain_word(word)) is None:
+                        mixed.append(word)
+                    else:
+                        known[word] = array(self.code, [t.id for t in self.merge(plain)]).tobytes()
+            for word, found in zip(mixed, self.tokenizer.encode_batch_fast(
+                    mixed, add_special_tokens=False)):
+                known[word] = array(self.code, found.ids).tobytes()
+            for piece, words in zip(new, parts):
+                known[piece] = b"".join(map(known.__getitem__, words))
         return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
