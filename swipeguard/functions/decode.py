@@ -17,8 +17,8 @@ from ..schemas import PAYLOAD_TEXT_SCHEMA
 from .timeparse import parse_stream_time
 
 _CORRUPT = "_corrupt_payload"
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
+_DECIMAL_TEXT = r"\A-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
 DECODED_FIELDS = ["card_id", "member_id", "amount", "pos_id", "postcode", "transaction_dt"]
 
@@ -29,7 +29,8 @@ def _int_field(text: Column, to: str) -> Column:
 
 
 def _double_field(text: Column) -> Column:
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def decode_payload(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -39,17 +40,22 @@ def decode_payload(messages: DataFrame, payload_col: str = "payload") -> DataFra
     amount or postcode is missing, null or not numeric, or when member_id or
     pos_id is present but not numeric; then all decoded fields are null.
     """
-    schema = T.StructType(PAYLOAD_TEXT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-    j = F.from_json(F.col(payload_col), schema, {"columnNameOfCorruptRecord": _CORRUPT,
-                                                  "mode": "PERMISSIVE"})
+    # The reader stops after one value and would ignore what follows it.  Inside an object of
+    # our own, anything but one JSON object hides the mark behind it or spoils the whole.
+    schema = T.StructType([T.StructField("m", PAYLOAD_TEXT_SCHEMA), T.StructField("end_mark", T.IntegerType()),
+                           T.StructField(_CORRUPT, T.StringType())])
+    wrapped = F.concat(F.lit('{"m":'), F.col(payload_col), F.lit(',"end_mark":1}'))
+    j = F.from_json(wrapped, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE",
+                                      "allowSingleQuotes": "false"})
     parsed = messages.withColumn("_j", j)
-    txt = {name: F.col(f"_j.{name}") for name in DECODED_FIELDS}
+    txt = {name: F.col(f"_j.m.{name}") for name in DECODED_FIELDS}
     card = _int_field(txt["card_id"], "bigint")
     member = _int_field(txt["member_id"], "bigint")
     amount = _double_field(txt["amount"])
     pos = _int_field(txt["pos_id"], "bigint")
     postcode = _int_field(txt["postcode"], "int")
-    is_object = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+    is_object = (F.col("_j.m").isNotNull() & F.col("_j.end_mark").isNotNull()
+                 & F.col(f"_j.{_CORRUPT}").isNull())
     ok = (is_object & card.isNotNull() & amount.isNotNull() & postcode.isNotNull()
           & (txt["member_id"].isNull() | member.isNotNull())
           & (txt["pos_id"].isNull() | pos.isNotNull()))

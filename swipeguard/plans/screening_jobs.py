@@ -246,3 +246,21 @@ def hot_card_report(spark: SparkSession, data_dir: str, k: int = 100) -> DataFra
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "card_id",
                       "message_count", (F.col("message_count") / F.lit(max(total, 1))).alias("share"),
                       split.alias("split"))
+
+
+def profile_staleness(spark: SparkSession, data_dir: str, max_age_seconds: int = 86400) -> DataFrame:
+    """Age of the last genuine place and time each scored message was screened against.
+
+    ``stale_cards`` repeats, in every row, how many cards have a message screened against a
+    place older than ``max_age_seconds``.
+    """
+    path = work_dir(spark, "staleness")
+    age = F.unix_timestamp("event_time") - F.unix_timestamp("prev_time")
+    (_scored(spark, data_dir).select(*MESSAGE_KEY, "card_id", "prev_postcode", "prev_time",
+                                     age.alias("age_seconds"),
+                                     F.coalesce(age > max_age_seconds, F.lit(False)).alias("stale"))
+     .write.parquet(path))
+    aged = spark.read.schema("kafka_partition INT, kafka_offset BIGINT, card_id BIGINT, prev_postcode INT, "
+                             "prev_time TIMESTAMP, age_seconds BIGINT, stale BOOLEAN").parquet(path)
+    cards = aged.where("stale").agg(F.countDistinct("card_id").alias("stale_cards"))
+    return aged.crossJoin(F.broadcast(cards))

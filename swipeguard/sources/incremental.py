@@ -18,6 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MARKS_DDL = "name STRING, mark STRING, recorded_at TIMESTAMP"
+
 
 def rows_after(changes: DataFrame, check_col: str, last_value) -> DataFrame:
     """Rows whose check column is strictly greater than ``last_value`` (pushed to the scan)."""
@@ -44,15 +46,14 @@ def land_increment(rows: DataFrame, landing_root: str, mark_col: str, mark_value
 def record_mark(spark: SparkSession, marks_root: str, name: str, mark) -> None:
     """Append this run's mark to the marks table."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(name, str(mark), now)], "name STRING, mark STRING, recorded_at TIMESTAMP") \
+    spark.createDataFrame([(name, str(mark), now)], MARKS_DDL) \
         .write.mode("append").parquet(marks_root)
 
 
 def read_mark(spark: SparkSession, marks_root: str, name: str, default: str | None = None):
     """The newest recorded mark of ``name`` (as text), or ``default``."""
-    try:
-        marks = spark.read.parquet(marks_root)
-    except Exception:  # no mark recorded yet
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(marks_root)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return default
-    row = (marks.where(F.col("name") == name).orderBy(F.col("recorded_at").desc()).limit(1).first())
+    row = (spark.read.schema(MARKS_DDL).parquet(marks_root).where(F.col("name") == name).orderBy(F.col("recorded_at").desc()).limit(1).first())
     return default if row is None else row["mark"]

@@ -58,11 +58,10 @@ def file_source(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def distinct_records(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Each record once: copies share partition, offset and broker time.
+def distinct_records(stream: DataFrame) -> DataFrame:
+    """Each record once, however late or often it is delivered again.
 
-    State is kept only for ``delay`` past the newest broker time seen, so it
-    stays bounded; copies of one record carry the same broker time.
+    State keeps one key per record for as long as the query lives: no age limit can tell a
+    late first delivery from a repeated one.
     """
-    return (stream.withWatermark("broker_ts", delay)
-            .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
+    return stream.dropDuplicates(["kafka_partition", "kafka_offset"])

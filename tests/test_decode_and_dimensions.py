@@ -25,6 +25,12 @@ PAYLOADS = [
     ('{"card_id" 1, "amount": 5, "postcode": 1}', False),
     ('{"card_id": 1, "amount": 5, "postc', False),
     ("[1, 2]", False),
+    ('{"card_id": 1, "amount": 5, "postcode": 1} junk', False),
+    ('{"card_id": 1, "amount": 5, "postcode": 1}{"card_id": 2, "amount": 5, "postcode": 1}', False),
+    ("{'card_id': 1, 'amount': 5, 'postcode': 1}", False),
+    ('[{"card_id": 1, "amount": 5, "postcode": 1}]', False),
+    ('{"card_id": "1\\n", "amount": 5, "postcode": 1}', False),
+    ('{"card_id": 1, "amount": "1e999", "postcode": 1}', False),
     ("", False),
     (None, False),
 ]
