@@ -51,6 +51,19 @@ def test_stream_in_batches_with_restart_equals_fold(spark, odd):
     profile.unpersist()
 
 
+def test_records_delivered_again_later_add_nothing(spark, odd):
+    inp = Inputs(spark, odd)
+    root = tempfile.mkdtemp(prefix="redelivery-test-")
+    _write_in_order(inp.message_log, f"{root}/src", 2)
+    again = inp.message_log.where(F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(10)) == 0)
+    again.coalesce(1).write.parquet(f"{root}/src/piece999")
+    profile, dim = publish_inputs(inp, root)
+    sink = run_available(spark, f"{root}/src/*/*.parquet", profile, dim, f"{root}/run", max_files_per_trigger=1)
+    streamed, batch = (df.select(*SCREENED_COLUMNS) for df in (sink.results(spark), inp.screened))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert spark.read.parquet(sink.ledger).count() == batch.where(F.col("status").isNotNull()).count()
+
+
 def test_replayed_batch_replaces_its_rows(spark, odd):
     inp = Inputs(spark, odd)
     screened = inp.screened.limit(200).withColumn("card_id", F.col("card_id").cast("string")) \
