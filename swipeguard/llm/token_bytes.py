@@ -66,7 +66,11 @@ class PieceEncoder:
         the tokenizer's merges, which halves the time for a new word.
         """
         letters = word[1:] if word[:1] == " " else word
-        if not letters.isalpha() or max(letters) >= "\u0530" or "Σ" in letters:
+        if not letters.isalpha():
+            return None
+        if letters.isascii():
+            return (letters.lower() if self.ignores_case else word).translate(BYTE_SYMBOLS)
+        if max(letters) >= "\u0530" or "Σ" in letters:
             return None
         if self.ignores_case:
             word = letters = letters.lower()

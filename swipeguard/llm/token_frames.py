@@ -45,7 +45,7 @@ def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
 class FrameWriter:
     """Writes one token file to an open binary stream."""
 
-    def __init__(self, stream, frame_bytes: int = FRAME_BYTES, level: int = 3):
+    def __init__(self, stream, frame_bytes: int = FRAME_BYTES, level: int = 1):
         self.stream, self.frame_bytes = stream, frame_bytes
         self.compressor = zstandard.ZstdCompressor(level=level)
         self.pending, self.table, self.index, self.tokens = bytearray(), [], [], 0
