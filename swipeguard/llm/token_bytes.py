@@ -6,7 +6,7 @@ import json
 import os
 import re
 from array import array
-from itertools import chain
+from itertools import chain, filterfalse
 from unicodedata import is_normalized
 
 import numpy as np
@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 REMEMBERED_PIECES = 1_000_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
+#: Marks after a word, and perhaps a line break with the next line's first word.
+_WORD_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([,.!*$%&#]+)(?:(\n)([^\W\d_]+))?")
 
 #: Byte-level vocabularies write bytes that do not print as the characters from 256 on, in order.
 BYTE_SYMBOLS = {byte: 256 + place for place, byte in enumerate(
@@ -51,11 +53,15 @@ class PieceEncoder:
     def _parts(self, piece: str) -> tuple[str, ...]:
         """A new piece as parts that are encoded alike and more likely known.
 
-        One mark after a letter is always split off by the tokenizer, and case may not count.
+        The tokenizer always splits letters from the marks after them, and both from a single
+        line break; case may not count.
         """
         if self.ignores_case and piece.isascii() and "<" not in piece:
             piece = piece.lower()
-        if piece[-1:] in (",", ".") and piece[-2:-1].isalpha():
+        found = _WORD_AND_MARKS.fullmatch(piece)
+        if found and found[1].lstrip(" ").lower().isalpha():  # some capitals gain a mark in lower case
+            return tuple(filter(None, found.groups()))
+        if piece[-1:] in (",", ".") and piece[-2:-1].lower().isalpha():
             return piece[:-1], piece[-1]
         return (piece,)
 
@@ -84,7 +90,7 @@ class PieceEncoder:
         if len(known) > REMEMBERED_PIECES:
             known.clear()
         cut = [self._pieces(text) for text in texts]
-        if new := [p for p in dict.fromkeys(chain.from_iterable(cut)) if p not in known]:
+        if new := list(set(filterfalse(known.__contains__, chain.from_iterable(cut)))):
             parts = [self._parts(p) for p in new]
             mixed = []
             for word in dict.fromkeys(chain.from_iterable(parts)):

@@ -265,3 +265,20 @@ def test_empty_tables(spark, docs, tmp_path):
     assert fertility.judge_quality(none, pieces).count() == 0
     folder = str(tmp_path / "none")
     assert token_frames.read_token_files(token_frames.write_token_files(none, word, 2, folder), folder).count() == 0
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_pieces_are_encoded_as_the_tokenizer_does(name):
+    from tokenizers import Tokenizer
+
+    from swipeguard.llm.token_bytes import PieceEncoder
+
+    path = tokenizer(name)
+    with open(path, "rb") as file:
+        encoder = PieceEncoder(file.read())
+    texts = ["", "stone.\nMill", "stone!!!\n\nmill", "it's.\nDon't", "a\u00b2,\nb", "mill***$ %%", "\u0130.\nI",
+             "\u00e9t\u00e9.\n\u00c9t\u00e9", "mill.\r\nstone", " x.\n y", "mill.\n"]
+    library = Tokenizer.from_file(path)
+    for text, packed in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(packed, encoder.dtype).tolist() == library.encode(
+            text, add_special_tokens=False).ids, text
