@@ -73,6 +73,12 @@ def with_coordinates(df: DataFrame, dim: DataFrame, postcode_col: str, prefix: s
             .drop("_c_postcode"))
 
 
+def score_in_force() -> Column:
+    """The card's score when the message arrived: its newest step by then, else the profile's."""
+    begun = F.filter("score_steps", lambda step: step.starts <= F.col("broker_ts"))
+    return F.when(F.size(begun) > 0, F.get(begun, F.size(begun) - 1).getField("score")).otherwise(F.col("score"))
+
+
 def reject_reason() -> Column:
     """First reason a message cannot be scored, or null."""
     no_profile = (F.col("has_profile").isNull() | F.col("ucl").isNull() | F.col("score").isNull())
@@ -92,15 +98,19 @@ def screening_input(decoded: DataFrame, profile: DataFrame, dim: DataFrame,
     here; rule 3 depends on the card's running state.  ``join_col`` names the
     message column matched with the profile's card id (the fold joins on its
     partitioning key so the join reuses that shuffle); ``extra_keys`` are
-    further columns both sides carry and must match on.
+    further columns both sides carry and must match on.  A profile with
+    ``score_steps`` gives each message the score in force at its arrival.
     """
-    prof = profile_columns(profile, extra_keys).withColumnRenamed("card_id", "_p_card_id")
+    stepped = "score_steps" in profile.columns
+    prof = profile_columns(profile, [*extra_keys, *(["score_steps"] if stepped else [])]).withColumnRenamed("card_id", "_p_card_id")
     cond = F.col(join_col) == F.col("_p_card_id")
     for k in extra_keys:
         prof = prof.withColumnRenamed(k, f"_p_{k}")
         cond = cond & (F.col(k) == F.col(f"_p_{k}"))
     cond = cond & F.col("card_id").isNotNull()
     df = decoded.join(prof, cond, "left").drop("_p_card_id", *[f"_p_{k}" for k in extra_keys])
+    if stepped:
+        df = df.withColumn("score", score_in_force()).drop("score_steps")
     df = with_coordinates(df, dim, "postcode", "")
     df = with_coordinates(df, dim, "profile_postcode", "prev_")
     df = df.withColumn("reject_reason", reject_reason())

@@ -7,7 +7,7 @@ updates still ships one row per map task) followed by a left join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ARRIVAL = ["broker_ts", "kafka_partition", "kafka_offset"]
@@ -47,6 +47,13 @@ def score_snapshot(member_score: DataFrame) -> DataFrame:
                                F.lit(None).cast("bigint").alias("change_id"))
 
 
+def _newest():
+    """Order in which a member's rows replace each other; the snapshot's own score comes first."""
+    return F.struct(F.col("change_id").isNotNull().alias("is_change"),
+                    F.coalesce("updated_at", F.lit("0001-01-01").cast("timestamp")).alias("t"),
+                    F.coalesce("change_id", F.lit(-1).cast("bigint")).alias("c"))
+
+
 def merge_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Per member, the newest of its snapshot row and its changes.
 
@@ -57,10 +64,7 @@ def merge_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """
     rows = snapshot.select("member_id", "score", "updated_at", "change_id").unionByName(
         distinct_changes(changes).select("member_id", "score", "updated_at", "change_id"))
-    order = F.struct(F.col("change_id").isNotNull().alias("is_change"),
-                     F.coalesce("updated_at", F.lit("0001-01-01").cast("timestamp")).alias("t"),
-                     F.coalesce("change_id", F.lit(-1).cast("bigint")).alias("c"))
-    best = F.max_by(F.struct("score", "updated_at", "change_id"), order)
+    best = F.max_by(F.struct("score", "updated_at", "change_id"), _newest())
     return (rows.groupBy("member_id").agg(best.alias("b"))
             .select("member_id", F.col("b.score").alias("score"),
                     F.col("b.updated_at").alias("updated_at"), F.col("b.change_id").alias("change_id")))
@@ -79,3 +83,25 @@ def refresh_profile_scores(profile: DataFrame, card_member: DataFrame,
     joined = profile.join(holders, "card_id", "left").join(scores, "member_id", "left")
     score = F.when(F.col("applied_change").isNotNull(), F.col("new_score")).otherwise(F.col("score"))
     return joined.select("card_id", "ucl", "postcode", "transaction_time", score.alias("score"))
+
+
+def with_score_steps(profile: DataFrame, card_member: DataFrame, snapshot: DataFrame,
+                     changes: DataFrame) -> DataFrame:
+    """Profiles plus ``score_steps``: the scores that replace ``score`` later, and from when.
+
+    ``changes`` carry ``starts``, the time from which screening knows them.  Changes with
+    one start are merged first, so a member keeps at most one step per refresh; each step
+    holds the newest score of the snapshot and all changes known by then.
+    """
+    changed = distinct_changes(changes)
+    rows = (snapshot.join(changed.select("member_id").distinct(), "member_id", "left_semi")
+            .select("member_id", "score", "updated_at", "change_id", F.lit(None).cast("timestamp").alias("starts"))
+            .unionByName(changed.select("member_id", "score", "updated_at", "change_id", "starts")))
+    merged = rows.groupBy("member_id", "starts").agg(
+        F.max(F.struct(_newest().alias("order"), F.col("score"))).alias("newest"))
+    so_far = Window.partitionBy("member_id").orderBy("starts").rowsBetween(Window.unboundedPreceding, 0)
+    steps = (merged.withColumn("newest", F.max("newest").over(so_far)).where("starts IS NOT NULL")
+             .groupBy("member_id")
+             .agg(F.array_sort(F.collect_list(F.struct("starts", "newest.score"))).alias("score_steps")))
+    holders = card_member.select("card_id", "member_id").distinct()
+    return profile.join(holders.join(steps, "member_id").drop("member_id"), "card_id", "left")

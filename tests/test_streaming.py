@@ -86,8 +86,10 @@ def test_replayed_batch_replaces_its_rows(spark, odd):
 
 
 def test_screening_cycle_screens_every_message_once(spark, odd):
+    import datetime as dt
+
     from swipeguard.streaming.cycle import screening_cycle
-    out = screening_cycle(spark, odd, max_periods=3).cache()
+    out = screening_cycle(spark, odd, rebuild=dt.timedelta(days=11)).cache()
     distinct = Inputs(spark, odd).message_log.select("kafka_partition", "kafka_offset").distinct().count()
     assert out.count() == distinct
     assert out.select("kafka_partition", "kafka_offset").distinct().count() == distinct
@@ -133,7 +135,7 @@ def test_cycle_first_period_equals_batch_fold_of_its_messages(spark, odd):
     log = inp.message_log
     span = log.agg(F.min("broker_ts").alias("lo"), F.max("broker_ts").alias("hi")).first()
     period = (span["hi"] - span["lo"]) / 2 + dt.timedelta(seconds=1)
-    out = screening_cycle(spark, odd, period=period, max_periods=None).cache()
+    out = screening_cycle(spark, odd, refresh=period, rebuild=period).cache()
     first_version = out.agg(F.min("profile_version")).first()[0]
     first = out.where(F.col("profile_version") == first_version).drop("profile_version")
     early = log.where(F.col("broker_ts") < F.lit(span["lo"] + period))
