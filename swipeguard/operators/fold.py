@@ -57,8 +57,7 @@ MIN_CHUNK_MICROS = 1_000_000
 MAX_CHUNK_MICROS = 86_400_000_000
 # Rows per chunk the correcting pass may walk before refolding the card whole.
 HEAD_ROWS = 1000
-# Largest hot-key list the plan embeds, and largest correction set it broadcasts.
-MAX_HOT_KEYS = 100_000
+# Largest correction set the plan broadcasts.
 BROADCAST_ROWS = 2_000_000
 
 # Columns handed to the fold.  Times travel as integers (epoch seconds or
@@ -277,29 +276,24 @@ def _chunk_expr(hot_keys: list[int], chunk_micros: int):
         .otherwise(F.lit(-1).cast("bigint"))
 
 
-def message_counts(messages: DataFrame, floor: int) -> tuple[int, list[tuple[int, int]]]:
-    """All messages, and (card, messages) for cards (by message key) with more than ``floor``.
+def message_counts(messages: DataFrame, floor: int, most: int | None = None) -> tuple[int, list[tuple[int, int]]]:
+    """All messages, and (card, messages) for cards with more than ``floor``, the busiest first.
 
-    One job: a rollup over the message-key column gives the per-card counts and
-    the grand total together.  The list is bounded by rows / floor.
+    One job: a rollup over the decoded card gives the per-card counts and the grand
+    total together.  ``most`` bounds how many cards are brought to the driver.
     """
-    rows = (messages.select(F.col("msg_key").try_cast("bigint").alias("k"))
+    rows = (messages.select(F.when(F.col("decode_ok"), F.col("card_id")).alias("k"))
             .rollup("k").agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g"))
             .where((F.col("g") == 1) | (F.col("k").isNotNull() & (F.col("n") > floor)))
-            .collect())
-    total = next((r["n"] for r in rows if r["g"] == 1), 0)
-    counts = sorted(((r["k"], r["n"]) for r in rows if r["g"] == 0), key=lambda kv: (-kv[1], kv[0]))
-    return total, counts
-
-
-def hot_card_counts(messages: DataFrame, threshold: int) -> list[tuple[int, int]]:
-    """(card, messages) for cards (by message key) with more than ``threshold`` messages,
-    the busiest first, at most MAX_HOT_KEYS."""
-    return message_counts(messages, threshold)[1][:MAX_HOT_KEYS]
+            .orderBy(F.desc("g"), F.desc("n"), "k"))
+    found = (rows if most is None else rows.limit(most + 1)).collect()
+    total = next((r["n"] for r in found if r["g"] == 1), 0)
+    return total, [(r["k"], r["n"]) for r in found if r["g"] == 0]
 
 
 def hot_cards(messages: DataFrame, threshold: int) -> list[int]:
-    return [k for k, _ in hot_card_counts(messages, threshold)]
+    """Cards with more than ``threshold`` messages."""
+    return [k for k, _ in message_counts(messages, threshold)[1]]
 
 
 def chunk_length(span_micros: int, busiest: int, total: int, partitions: int) -> int:
@@ -381,10 +375,11 @@ def plan_split(decoded: DataFrame, partitions: int, hot_threshold: int | None =
     task's share each.  Returns (hot card ids, slice length, span or None).
     """
     floor = HOT_FLOOR if hot_threshold is None else hot_threshold
-    total, counts = message_counts(decoded, floor)
+    # No more than 2 * partitions cards can each hold over 1 / (2 * partitions) of the messages.
+    total, counts = message_counts(decoded, floor, 2 * partitions if hot_threshold is None else None)
     if hot_threshold is None:
         hot_threshold = max(HOT_FLOOR, total // (2 * partitions))
-    counts = [kv for kv in counts if kv[1] > hot_threshold][:MAX_HOT_KEYS]
+    counts = [kv for kv in counts if kv[1] > hot_threshold]
     if not counts:
         return [], chunk_micros or MAX_CHUNK_MICROS, None
     span = broker_span(decoded)
