@@ -37,6 +37,7 @@ The step function (:func:`advance`) also drives the streaming state in
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
@@ -45,7 +46,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import MAX_SPEED, SPEED_LIMIT_KMPS, distance_km_py
 from ..session import checkpoint_root
-from .screening import FRAUD, GENUINE_STATUS, screening_input
+from .screening import FRAUD, GENUINE_STATUS, SCORE_FLOOR, rule_score, screening_input
 
 # Buckets that spread undecodable messages (which carry no card) over tasks.
 REJECT_BUCKETS = 1 << 20
@@ -174,7 +175,7 @@ def _computed_arrays(batch, prev_pc, prev_secs, dist, speed, fast, status):
             pa.array(fast, type=pa.bool_()), pa.array(status, type=text_type)]
 
 
-def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fold_batches(batches: Iterator[pa.RecordBatch], limit: float = SPEED_LIMIT_KMPS) -> Iterator[pa.RecordBatch]:
     """Exact walk: one key per card, rows in arrival order."""
     carry = Carry()
     for batch in batches:
@@ -182,7 +183,7 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if n == 0:
             continue
         cols = {name: batch.column(name).to_pylist() for name in _NEEDED}
-        keep, prev_pc, prev_secs, dist, speed, fast, status = advance(cols, n, carry)
+        keep, prev_pc, prev_secs, dist, speed, fast, status = advance(cols, n, carry, limit)
         mask = pa.array(keep, type=pa.bool_())
         arrays = [batch.column(c).filter(mask) for c in PASS_THROUGH]
         arrays += [a.filter(mask) for a in _computed_arrays(batch, prev_pc, prev_secs, dist, speed,
@@ -190,7 +191,8 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays(arrays, names=PASS_THROUGH + COMPUTED)
 
 
-def _fold_chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fold_chunk_batches(batches: Iterator[pa.RecordBatch],
+                        limit: float = SPEED_LIMIT_KMPS) -> Iterator[pa.RecordBatch]:
     """Walk keyed by (card, chunk); chunks of hot cards start from the profile state."""
     carry = Carry()
     for batch in batches:
@@ -201,7 +203,7 @@ def _fold_chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         chunk = batch.column("chunk").to_pylist()
         cols["fold_key"] = list(zip(cols["fold_key"], chunk))
         keep, prev_pc, prev_secs, dist, speed, fast, status, pos, after = advance(
-            cols, n, carry, track=True)
+            cols, n, carry, limit, track=True)
         mask = pa.array(keep, type=pa.bool_())
         arrays = [batch.column(c).filter(mask) for c in PASS_THROUGH]
         arrays += [a.filter(mask) for a in _computed_arrays(batch, prev_pc, prev_secs, dist, speed,
@@ -222,7 +224,8 @@ def _value(v):
     return None if pd.isna(v) else v
 
 
-def _correct_card(key, heads: pd.DataFrame, exits: pd.DataFrame) -> pd.DataFrame:
+def _correct_card(key, heads: pd.DataFrame, exits: pd.DataFrame,
+                  limit: float = SPEED_LIMIT_KMPS) -> pd.DataFrame:
     """Carry the true state through one hot card's chunks; emit rows whose outputs change.
 
     ``heads`` holds each chunk's first scorable rows with their speculative
@@ -248,7 +251,7 @@ def _correct_card(key, heads: pd.DataFrame, exits: pd.DataFrame) -> pd.DataFrame
         synced = False
         for r in rows.itertuples(index=False):
             d, sp, fast, genuine = score_one(state, r.latitude, r.longitude, r.event_secs,
-                                             bool(r.rule_ucl), bool(r.rule_score))
+                                             bool(r.rule_ucl), bool(r.rule_score), limit)
             out.append((int(r.kafka_partition), int(r.kafka_offset),
                         None if state[0] is None else int(state[0]), int(state[3]), d, sp, fast,
                         GENUINE_STATUS if genuine else FRAUD, None))
@@ -341,10 +344,12 @@ def keyed_screen(decoded: DataFrame, profile: DataFrame, dim: DataFrame, partiti
 
 def fold_input(decoded: DataFrame, profile: DataFrame, dim: DataFrame, partitions: int | None = None,
                hot_keys: list[int] | None = None, chunk_micros: int = MAX_CHUNK_MICROS,
-               span_micros: tuple[int, int] | None = None) -> DataFrame:
+               span_micros: tuple[int, int] | None = None, score_floor: int = SCORE_FLOOR) -> DataFrame:
     """Screened messages (copies included) sorted by key and arrival for the fold."""
     screen = keyed_screen(decoded, profile, dim, partitions, hot_keys, chunk_micros, span_micros)
     return (screen
+            .withColumn("rule_score", F.when(F.col("reject_reason").isNull(),
+                                             rule_score(F.col("score"), score_floor)))
             .withColumn("broker_us", F.unix_micros("broker_ts"))
             .withColumn("event_secs", F.unix_seconds("event_time"))
             .withColumn("profile_secs", F.unix_seconds("profile_time"))
@@ -403,7 +408,7 @@ def distinct_screen(decoded: DataFrame, profile: DataFrame, dim: DataFrame,
         .drop("fold_key", "chunk")
 
 
-def _corrections(walked: DataFrame, head_rows: int) -> DataFrame:
+def _corrections(walked: DataFrame, head_rows: int, limit: float = SPEED_LIMIT_KMPS) -> DataFrame:
     """Per hot card, the rows whose outcome changes once the true state is carried in."""
     hot = walked.where((F.col("chunk") >= 0) & F.col("reject_reason").isNull())
     heads = hot.where(F.col("chunk_pos") < head_rows)
@@ -414,27 +419,31 @@ def _corrections(walked: DataFrame, head_rows: int) -> DataFrame:
         F.count(F.lit(1)).alias("n_scorable")) \
         .select("fold_key", "chunk", "x.*", "n_scorable")
     return heads.groupBy("fold_key").cogroup(exits.groupBy("fold_key")).applyInPandas(
-        _correct_card, CORRECTION_DDL)
+        lambda key, head, end: _correct_card(key, head, end, limit), CORRECTION_DDL)
 
 
 def last_genuine_state(decoded: DataFrame, profile: DataFrame, dim: DataFrame,
                        partitions: int | None = None, hot_threshold: int | None = None,
-                       chunk_micros: int | None = None, head_rows: int = HEAD_ROWS) -> DataFrame:
+                       chunk_micros: int | None = None, head_rows: int = HEAD_ROWS,
+                       score_floor: int = SCORE_FLOOR,
+                       speed_limit: float = SPEED_LIMIT_KMPS) -> DataFrame:
     """Every distinct message, scored in arrival order per card or rejected.
 
     Returns the screening columns plus ``broker_ts``, ``transaction_dt`` and
     ``payload`` for the sinks that need them.  By default a card is hot when
     it holds more than half of one task's even share of the messages, and a hot
-    card's chunks are sized to hold about one task's share each.
+    card's chunks are sized to hold about one task's share each.  Scores below
+    ``score_floor`` and travel faster than ``speed_limit`` (km/s) are fraud.
     """
     n = partitions or int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_keys, chunk_micros, span = plan_split(decoded, n, hot_threshold, chunk_micros)
-    prepared = fold_input(decoded, profile, dim, n, hot_keys, chunk_micros, span)
+    prepared = fold_input(decoded, profile, dim, n, hot_keys, chunk_micros, span, score_floor)
+    walk = partial(_fold_batches, limit=speed_limit)
     if not hot_keys:
-        return finish(prepared.drop("chunk").mapInArrow(_fold_batches, FOLD_OUTPUT_DDL))
+        return finish(prepared.drop("chunk").mapInArrow(walk, FOLD_OUTPUT_DDL))
     checkpoint_root(decoded.sparkSession)
-    walked = prepared.mapInArrow(_fold_chunk_batches, CHUNK_OUTPUT_DDL).checkpoint()
-    fixes = _corrections(walked, head_rows).checkpoint()
+    walked = prepared.mapInArrow(partial(_fold_chunk_batches, limit=speed_limit), CHUNK_OUTPUT_DDL).checkpoint()
+    fixes = _corrections(walked, head_rows, speed_limit).checkpoint()
     unresolved = fixes.where(F.col("unresolved_card").isNotNull()).select(
         F.col("unresolved_card").alias("fold_key")).distinct()
     changes = fixes.where(F.col("unresolved_card").isNull()).drop("unresolved_card")
@@ -451,5 +460,5 @@ def last_genuine_state(decoded: DataFrame, profile: DataFrame, dim: DataFrame,
         .withColumn("chunk", F.lit(-1).cast("bigint")) \
         .repartition("fold_key").sortWithinPartitions("fold_key", "broker_us", "kafka_partition",
                                                       "kafka_offset") \
-        .drop("chunk").mapInArrow(_fold_batches, FOLD_OUTPUT_DDL)
+        .drop("chunk").mapInArrow(walk, FOLD_OUTPUT_DDL)
     return finish(settled.unionByName(redo))

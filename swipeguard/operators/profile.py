@@ -58,8 +58,8 @@ def last_n_genuine(candidates: DataFrame, n: int = LAST_N) -> DataFrame:
             .select("card_id", "rank", "amount", "postcode", "pos_id", "transaction_time"))
 
 
-def _ucl(amount: str = "amount"):
-    return F.avg(amount) + F.lit(3.0) * F.stddev_pop(amount)
+def _ucl(amount: str = "amount", deviations: float = 3.0):
+    return F.avg(amount) + F.lit(float(deviations)) * F.stddev_pop(amount)
 
 
 def card_ucl(last_ten: DataFrame) -> DataFrame:
@@ -73,11 +73,11 @@ def last_location(last_ten: DataFrame) -> DataFrame:
     return last_ten.where(F.col("rank") == 1).select("card_id", "postcode", "transaction_time")
 
 
-def card_limits(last_ten: DataFrame) -> DataFrame:
+def card_limits(last_ten: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Limit and last place per card in one aggregate over the ranked rows."""
     place = F.min_by(F.struct("postcode", "transaction_time"), F.col("rank"))
     return (last_ten.groupBy("card_id")
-            .agg(F.count("amount").alias("n_amounts"), _ucl().alias("ucl"), place.alias("place"))
+            .agg(F.count("amount").alias("n_amounts"), _ucl(deviations=deviations).alias("ucl"), place.alias("place"))
             .select("card_id", "n_amounts", "ucl", F.col("place.postcode").alias("postcode"),
                     F.col("place.transaction_time").alias("transaction_time")))
 
@@ -97,9 +97,13 @@ def card_profile(scores: DataFrame, ucl: DataFrame, location: DataFrame) -> Data
             .select("card_id", "ucl", "postcode", "transaction_time", "score"))
 
 
-def build_profile(ledger: DataFrame, card_member: DataFrame, member_score: DataFrame) -> DataFrame:
-    """The whole profile build as one plan: ledger and dimensions in, profiles out."""
-    limits = card_limits(last_n_genuine(genuine_candidates(ledger)))
+def build_profile(ledger: DataFrame, card_member: DataFrame, member_score: DataFrame,
+                  deviations: float = 3.0) -> DataFrame:
+    """The whole profile build as one plan: ledger and dimensions in, profiles out.
+
+    A card's limit lies ``deviations`` standard deviations above its mean amount.
+    """
+    limits = card_limits(last_n_genuine(genuine_candidates(ledger)), deviations)
     scores = card_score(card_member, member_score)
     return (scores.select("card_id", "score").join(limits, "card_id")
             .select("card_id", "ucl", "postcode", "transaction_time", "score"))

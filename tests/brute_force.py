@@ -47,7 +47,7 @@ def secs(t):
     return int((t - EPOCH).total_seconds())
 
 
-def build_profile(history, card_member, member_score, last_n=10):
+def build_profile(history, card_member, member_score, last_n=10, deviations=3):
     cands = {}
     for r in history:
         t = r.get("event_time") if "event_time" in r else hist_time(r["transaction_dt"])
@@ -66,7 +66,7 @@ def build_profile(history, card_member, member_score, last_n=10):
         if amounts:
             mean = sum(amounts) / len(amounts)
             var = sum((a - mean) ** 2 for a in amounts) / len(amounts)
-            ucl = mean + 3 * math.sqrt(var)
+            ucl = mean + deviations * math.sqrt(var)
         else:
             ucl = None
         limits[card] = (ucl, top[0][2], top[0][0])
@@ -141,7 +141,7 @@ def km(a, b):
     return math.acos(max(-1.0, min(1.0, c))) * 180 / math.pi * 60 * 1.1515 * 1.609344
 
 
-def screen(messages, profile, dim):
+def screen(messages, profile, dim, score_floor=200, speed_limit=0.25):
     """Rows keyed by (partition, offset), scored in arrival order per card."""
     seen = {}
     for m in messages:
@@ -178,8 +178,8 @@ def screen(messages, profile, dim):
         elapsed = secs(d["event_time"]) - secs(t)
         speed = dist / elapsed if elapsed > 0 else BIG
         row.update(prev_postcode=pc, prev_time=t, distance_km=dist, speed_kmps=speed,
-                   rule_ucl=d["amount"] > prof["ucl"], rule_score=prof["score"] < 200,
-                   rule_speed=speed > 0.25)
+                   rule_ucl=d["amount"] > prof["ucl"], rule_score=prof["score"] < score_floor,
+                   rule_speed=speed > speed_limit)
         fraud = row["rule_ucl"] or row["rule_score"] or row["rule_speed"]
         row["status"] = "FRAUD" if fraud else "GENUINE"
         if not fraud:
@@ -187,11 +187,12 @@ def screen(messages, profile, dim):
     return out
 
 
-def screen_tables(data_dir):
+def screen_tables(data_dir, deviations=3, **rules):
     hist = rows(data_dir, "card_transactions")
-    profile = build_profile(hist, rows(data_dir, "card_member"), rows(data_dir, "member_score"))
+    profile = build_profile(hist, rows(data_dir, "card_member"), rows(data_dir, "member_score"),
+                            deviations=deviations)
     dim = postcode_dim(rows(data_dir, "postcodes"))
     msgs = rows(data_dir, "transaction_stream")
     for m in msgs:
         m["broker_ts"] = m["broker_ts"].replace(tzinfo=None)
-    return screen(msgs, profile, dim), profile
+    return screen(msgs, profile, dim, **rules), profile
