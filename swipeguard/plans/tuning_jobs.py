@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.decode import decode_payload
-from ..functions.geo import SPEED_LIMIT_KMPS
+from ..functions.geo import SPEED_LIMIT_KMPS, distance_km
+from ..functions.timeparse import parse_history_time
 from ..operators.fold import last_genuine_state
-from ..operators.profile import build_profile
-from ..operators.screening import ARRIVAL_ORDER, FRAUD, GENUINE_STATUS, MESSAGE_KEY, SCORE_FLOOR
+from ..operators.past import genuine_past
+from ..operators.profile import build_profile, card_score, genuine_candidates
+from ..operators.screening import (ARRIVAL_ORDER, FRAUD, GENUINE_STATUS, MESSAGE_KEY, SCORE_FLOOR,
+                                   with_coordinates)
 from ..session import work_dir
 from .inputs import Inputs
 
@@ -81,3 +84,45 @@ def repeated_payments(screened: DataFrame) -> DataFrame:
 def retry_false_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments flagged only because the producer sent an accepted one again."""
     return repeated_payments(Inputs(spark, data_dir).screened)
+
+
+def history_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and recorded status, how many past transactions the rules would flag.
+
+    Each usable history row is tested against its card's genuine transactions before it, as
+    recorded, and its holder's score.  Rows without such a past or score count as untested.
+    """
+    inp = Inputs(spark, data_dir)
+    at = parse_history_time(F.col("transaction_dt"))
+    usable = (with_coordinates(inp.history.withColumn("at", at), inp.dim, "postcode", "")
+              .where(F.col("at").isNotNull() & F.col("status").isin(GENUINE_STATUS, FRAUD)
+                     & F.col("amount").isNotNull() & F.col("latitude").isNotNull()
+                     & F.col("longitude").isNotNull())
+              .select("card_id", "at", "status", "amount", "latitude", "longitude"))
+    amounts = F.filter(F.transform("past", lambda p: p.amount), lambda a: a.isNotNull())
+    count, zero = F.size("amounts"), F.lit(0.0)
+    spread = F.aggregate("amounts", zero, lambda total, a: total + (a - F.col("mean")) * (a - F.col("mean")))
+    past = (genuine_past(genuine_candidates(inp.history), usable)
+            .withColumn("amounts", amounts)
+            .withColumn("mean", F.when(count > 0, F.aggregate("amounts", zero, lambda total, a: total + a) / count))
+            .select("card_id", "at", (F.col("mean") + 3 * F.sqrt(spread / count)).alias("ucl"),
+                    F.get("past", F.lit(0)).alias("last")))
+    scores = card_score(inp.card_member, inp.member_score).select("card_id", "score")
+    rows = usable.join(past, ["card_id", "at"]).join(scores, "card_id", "left")
+    rows = with_coordinates(rows.withColumn("last_postcode", F.col("last.postcode")), inp.dim,
+                            "last_postcode", "prev_")
+    tested = (F.col("ucl").isNotNull() & F.col("score").isNotNull() & F.col("prev_latitude").isNotNull()
+              & F.col("prev_longitude").isNotNull())
+    speed = (distance_km(F.col("latitude"), F.col("longitude"), F.col("prev_latitude"), F.col("prev_longitude"))
+             / (F.unix_timestamp("at") - F.unix_timestamp("last.at")))
+    # Sums in another order differ in the last digits; such amounts count as equal to the limit.
+    over = F.col("amount") - F.col("ucl") > F.abs("ucl") * 1e-9
+    flags = rows.select(F.trunc("at", "month").alias("month"), F.col("status").alias("recorded_status"),
+                        tested.alias("tested"), (tested & over).alias("ucl_hit"),
+                        (tested & (F.col("score") < SCORE_FLOOR)).alias("score_hit"),
+                        (tested & (speed > SPEED_LIMIT_KMPS)).alias("speed_hit"))
+    return flags.groupBy("month", "recorded_status").agg(
+        F.count_if("tested").alias("tested_count"), F.count_if(~F.col("tested")).alias("untested_count"),
+        F.count_if(F.col("ucl_hit") | F.col("score_hit") | F.col("speed_hit")).alias("flagged_count"),
+        F.count_if("ucl_hit").alias("ucl_hits"), F.count_if("score_hit").alias("score_hits"),
+        F.count_if("speed_hit").alias("speed_hits"))
