@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from swipeguard.llm import fertility, jobs, repeated_lines, secret_scan, simhash_groups
+from swipeguard.llm import curve_packing, fertility, jobs, repeated_lines, secret_scan, simhash_groups
 from swipeguard.session import work_dir
 
 
@@ -46,8 +46,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Full training sequences of the remaining documents."""
-    return jobs.sequence_checksums(docs)
+    """Full training sequences of the remaining documents: the token ids of every piece, and its place."""
+    return curve_packing.pack_documents(docs, jobs.tokenizer_path(jobs.WORD_TOKENIZER), jobs.END_ID)
 
 
 STAGES = [

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from swipeguard.llm import (bottom_k, bpe_automaton, chat_windows, components, curve_packing, fertility,
                             repeated_lines, secret_scan, simhash_groups, slot_shards, token_frames)
 
@@ -176,6 +177,18 @@ def test_packed_pieces_cover_documents(docs):
     assert all(ends[s] == 512 for s in ends if s < max(ends))
 
 
+def test_last_stage_stores_token_ids(docs):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    few = docs.where("doc_id in (3, 6, 9)")
+    _, pack = corpus_pipeline.STAGES[-1]
+    found: dict[int, list] = {}
+    for row in sorted(pack(docs.sparkSession, few, "").collect(), key=lambda r: (r.doc_id, r.start)):
+        found.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
+    assert found == {i: library.encode(t, add_special_tokens=False).ids + [2] for i, t in texts_of(few).items()}
+
+
 def test_token_files_read_back_and_notice_damage(docs, tmp_path):
     path = tmp_path / "tokens.zst"
     ids = {7: np.arange(5000, dtype="<u4").tobytes(), 9: b"", 11: np.arange(3, dtype="<u4").tobytes()}
