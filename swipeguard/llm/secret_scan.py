@@ -26,8 +26,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 ANY_HEX = re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{64,}(?![0-9A-Za-z])")
 SIGNED = re.compile(r"(?<![\w.-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)(?![\w-])", re.ASCII)
-BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}KEY)-----\s*([A-Za-z0-9+/=\s]+?)-----END \1-----", re.ASCII)
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_=-])(?:[A-Za-z0-9+/]{44,}|[A-Za-z0-9_-]{44,})={0,2}(?![A-Za-z0-9+/_=-])")
+#: Inside quoted strings, line ends and slashes of a key are escaped, at times more than once.
+BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/])+?)-----END \1-----", re.ASCII)
+ESCAPED_SPACE = re.compile(r"\\+[nrt]")
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{44,}|[A-Za-z0-9_-]{44,})={0,2}(?![A-Za-z0-9+/_=-])")
 
 Span = tuple[str, int, int]
 
@@ -136,7 +138,7 @@ def confirmed_spans(text: str) -> list[Span]:
         spans += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
     taken = []
     for m in BLOCK.finditer(text) if "-----BEGIN" in text else ():
-        data = _decode(m[2])
+        data = _decode(ESCAPED_SPACE.sub("", m[2]).replace("\\", ""))
         if is_encoded_key(data) or is_ssh_key(data):
             spans.append(("key_block", *m.span()))
             taken.append(m.span())

@@ -138,6 +138,21 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert rows[0].redacted_text == "see [SECRET] here" and rows[2].redacted_text == texts[2]
 
 
+def test_keys_after_equals_signs_and_in_quoted_strings():
+    # Keys made up for the test: right in structure, worthless in content.
+    number = b"\x02\x40" + b"\xff" * 40 + bytes(range(1, 25))
+    key = base64.b64encode(b"\x30" + bytes([len(number) + 3]) + b"\x02\x01\x00" + number).decode()
+    block = f"-----BEGIN RSA PRIVATE KEY-----\n{key[:64]}\n{key[64:]}\n-----END RSA PRIVATE KEY-----"
+    quoted = json.dumps({"pem": block})
+    assert "/" in key
+    forms = [block, quoted, quoted.replace("/", "\\/"), json.dumps(quoted), json.dumps(block.replace("\n", "\r\n"))]
+    cases = [(text, "key_block", text[text.index("-----BEGIN"):text.rindex("-----") + 5]) for text in forms]
+    for text, kind, found in [*cases, (f"PRIVATE_KEY={key}", "encoded_key", key), (f"key={key} end", "encoded_key", key)]:
+        spans = secret_scan.confirmed_spans(text)
+        assert [(k, text[a:b]) for k, a, b in spans] == [(kind, found)]
+        assert secret_scan.redact(text, spans) == text.replace(found, "[SECRET]")
+
+
 def test_slots_balance_and_edits_move_little(spark):
     df = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', cast(id % 97 as int))").alias("text"))
     placed = slot_shards.shard_documents(df, 7, tempfile.mkdtemp(prefix="slots-"), slots=256).cache()
