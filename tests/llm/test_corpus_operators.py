@@ -61,6 +61,19 @@ def test_repeated_lines(docs):
     assert got[9].lang == "en" and got[9].simhash == "y"
 
 
+def test_repeated_passages_inside_lines(spark):
+    first, second, third = (f"{prose(s, 12).capitalize()}." for s in (21, 22, 23))
+    passage = f"{first} {second} {third}"
+    chinese = "".join(f"{c * 12}。" for c in "山水石")
+    texts = [f"Start here. {passage}", f"Other words. {passage} More words.\nLast line.", "Yes. No. Maybe so. Well.",
+             "Yes. No. Maybe so. Then.", f"{first} {second}\n{third} Tail.", chinese, f"火。{chinese}木。",
+             f"Top.\n{passage}  \nEnd."]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in repeated_lines.drop_repeated_lines(df).collect()}
+    assert got == {0: (texts[0], 0), 1: ("Other words. More words.\nLast line.", 0), 2: (texts[2], 0), 3: (texts[3], 0),
+                   4: ("Tail.", 1), 5: (chinese, 0), 6: ("火。木。", 0), 7: ("Top.\nEnd.", 1)}
+
+
 def test_automaton_encodes_like_the_library(docs):
     from tokenizers import Tokenizer
 
