@@ -131,6 +131,20 @@ def test_quality_measures_and_verdict(docs):
         assert isinstance(row.kept, bool) and not (row.kept and row.base_failed)
 
 
+def test_odd_texts_do_not_open_the_band(spark):
+    # Made-up prose in two languages, one of them rare, and one odd text among the good ones.
+    odd = " ".join("#%&$" * 3 for _ in range(5)) + " " + " ".join(f"q{i}z#x%{i}" for i in range(60))
+    rows = [(i, prose(i, 80), "en") for i in range(400)] + [(400, odd, "en")]
+    rows += [(500 + i, prose(i, 80), "fr") for i in range(8)]
+    good = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = tokenizer("piece_bpe_32k.model")
+    bands = fertility.fit_bands(good, model)
+    assert set(bands) == {"en", "latin"}
+    kept = {r.doc_id: r.kept for r in fertility.judge_quality(
+        good.union(spark.createDataFrame([(600, odd, "fr")], good.schema)), model, bands).collect()}
+    assert not kept[400] and not kept[600] and sum(kept.values()) > 390 and all(kept[500 + i] for i in range(8))
+
+
 def encoded(data: bytes) -> str:
     return base64.urlsafe_b64encode(data).decode().rstrip("=")
 
