@@ -17,7 +17,7 @@ from swipeguard.session import work_dir
 
 WORD_TOKENIZER, BYTE_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_ID = 2
-#: Labelled good texts, at most, from which the bands of the quality rules are fitted.
+#: Labelled good texts of each language, about, from which the bands of the quality rules are fitted.
 FITTED_DOCS = 4000
 
 
@@ -52,10 +52,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 
 def labelled_bands(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> dict[str, fertility.Band]:
-    """Bands per language from up to ``FITTED_DOCS`` documents labelled as good."""
-    good = (spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id")
-            .orderBy(F.xxhash64("doc_id")).limit(FITTED_DOCS))
-    sample = documents(spark, data_dir, "doc_id", "text", "lang").join(F.broadcast(good), "doc_id")
+    """Bands from about ``FITTED_DOCS`` documents of each language labelled as good, or all if fewer."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1")
+    good = documents(spark, data_dir, "doc_id", "lang").join(labels, "doc_id", "left_semi")
+    shares = good.groupBy("lang").agg((F.lit(FITTED_DOCS) / F.count("*")).alias("share"))
+    drawn = (good.join(F.broadcast(shares.withColumnRenamed("lang", "of")), F.col("lang").eqNullSafe(F.col("of")))
+             .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
+             .select("doc_id").distinct())
+    sample = documents(spark, data_dir, "doc_id", "text", "lang").join(F.broadcast(drawn), "doc_id")
     return fertility.fit_bands(sample, tokenizer_path(PIECE_MODEL, tokenizers))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from swipeguard.llm import (bottom_k, bpe_automaton, chat_windows, components, curve_packing, fertility,
-                            repeated_lines, secret_scan, simhash_groups, slot_shards, token_frames)
+                            jobs, repeated_lines, secret_scan, simhash_groups, slot_shards, token_frames)
 
 WORDS = "the river runs past old stone mills where grain was ground for bread and beer each autumn".split()
 DOCS = "doc_id long, text string, lang string, removed_lines string, simhash string, kept string"
@@ -145,6 +145,15 @@ def test_odd_texts_do_not_open_the_band(spark):
     assert not kept[400] and not kept[600] and sum(kept.values()) > 390 and all(kept[500 + i] for i in range(8))
 
 
+def test_labelled_texts_are_drawn_per_language(spark, tmp_path, monkeypatch):
+    rows = [(i, prose(i, 40), "fr" if i % 20 == 0 else "en") for i in range(800)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(800).selectExpr("id doc_id", "1 quality").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(jobs, "FITTED_DOCS", 100)
+    folder = os.path.dirname(tokenizer("piece_bpe_32k.model"))
+    assert set(jobs.labelled_bands(spark, str(tmp_path), folder)) == {"en", "fr", "latin"}
+
+
 def encoded(data: bytes) -> str:
     return base64.urlsafe_b64encode(data).decode().rstrip("=")
 
