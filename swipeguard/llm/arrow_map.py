@@ -7,7 +7,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 #: Rows handed to the Python code at a time, so that long texts are not all copied at once.
@@ -34,19 +34,20 @@ def built_once(shared: Broadcast, build: Callable[[bytes], T]) -> T:
     return held["built"]
 
 
-def add_text_columns(df: DataFrame, text_col: str, new: str,
+def add_text_columns(df: DataFrame, text_col: str | Column, new: str,
                      make_worker: Callable[[], TextWorker]) -> DataFrame:
     """``df`` with the columns declared in ``new`` (a DDL string) appended.
 
-    ``make_worker`` runs once per task and returns a function from a list of texts
-    (null becomes the empty text) to one list of values per new column.  An input
-    column that has the name of a new one is replaced.
+    ``text_col`` names a column or is an expression over them.  ``make_worker`` runs once per
+    task and returns a function from a list of texts (null becomes the empty text) to one list
+    of values per new column.  An input column that has the name of a new one is replaced.
     """
+    text = df[text_col] if isinstance(text_col, str) else text_col
     added = StructType.fromDDL(new)
     names = {n.lower() for n in added.names}
     kept = [f for f in df.schema.fields if f.name.lower() not in names]
     source = df.select(*[df[f.name].alias(f"c{i}") for i, f in enumerate(kept)],
-                       df[text_col].cast("string").alias("text_in"))
+                       text.cast("string").alias("text_in"))
     schema = StructType([*kept, *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from swipeguard.llm import (bottom_k, bpe_automaton, chat_windows, curve_packing, fertility,
-                            repeated_lines, secret_scan, simhash_groups, slot_shards, token_frames)
+                            infilling, periodic_runs, personal_data, repeated_lines, secret_scan, simhash_groups,
+                            slot_shards, token_frames)
 from swipeguard.session import work_dir
 
 WORD_TOKENIZER, BYTE_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -114,3 +115,40 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def hex_groups(groups: DataFrame) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: how many, the longest, and digests of all and of what is left."""
+    found = periodic_runs.collapse_runs(docs)
+    # The longest run comes first; of equal ones the earliest, then the one with the shortest period.
+    ranked = F.array_sort(F.transform("runs", lambda r: F.struct(
+        (-r.length).alias("less"), r.start.alias("start"), r.period.alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    top = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.get(ranked, F.lit(0)).alias("top"),
+                       F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+    length = -F.col("top.less")
+    return top.select("doc_id", "n_runs", "top.start", length.alias("length"), "top.period",
+                      F.floor(length * 1000 / F.col("top.period")).alias("exponent_milli"), "runs_sha256",
+                      "collapsed_sha256")
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document was rearranged for infilling, with digests of the result and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(documents(spark, data_dir, "doc_id", "text"))
+    rebuilt = infilling.restored_text(F.col("fim_text"), F.col("fim_form"))
+    return made.select("doc_id", F.col("n_units").alias("n"), F.col("fim_form").alias("form"), "prefix_chars",
+                       "middle_chars", F.sha2("fim_text", 256).alias("output_sha256"),
+                       F.sha2(rebuilt, 256).alias("restored_sha256"))
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    found = personal_data.find_personal_data(documents(spark, data_dir, "doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = personal_data.pattern_only(F.col("personal"))
+    return found.select("doc_id", *map(count, personal_data.PATTERN_KINDS), F.sha2(personal_data.as_text(by_pattern), 256).alias("base_sha256"),
+                        personal_data.as_text(F.col("personal")).alias("spans"))
