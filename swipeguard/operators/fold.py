@@ -21,27 +21,22 @@ Plan on tables (one shuffle of the messages):
    walks the rows, carrying state across Arrow batches (memory stays bounded
    by one batch).  Copies of a record sort next to each other and are dropped.
 
-For a hot card each chunk is walked *speculatively*, as if the card's state
-at the chunk's start were its profile state.  A small per-card pass then walks
-the first ``head_rows`` rows of each chunk with the true state carried over
-from the previous chunk, until the true and speculative runs both call one
-message GENUINE: from there on the two runs are identical, so only the walked
-rows are corrected.  A card with a chunk that does not converge within its
-head rows is refolded in arrival order as one group, so results are exact in
-every case.
-
-The step function (:func:`advance`) also drives the streaming state in
-:mod:`swipeguard.streaming.scoring`.
+For a hot card each chunk is first walked as if the card's state at its start were
+its profile state.  Then the chunks are compared in order: one that did not start
+from the last GENUINE message before it is walked again from there, all such
+chunks in parallel, until none is left (see :func:`_next_starts`).  So verdicts
+are exact, and no task ever holds more than one chunk of a hot card.
+
+The micro-batches of :mod:`swipeguard.streaming.scoring` are screened by the same
+fold, with profiles whose last place and time carry the earlier batches' verdicts.
 """
-
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import MAX_SPEED, SPEED_LIMIT_KMPS, distance_km_py
@@ -56,10 +51,8 @@ HOT_FLOOR = 500_000
 # Bounds of the chunk length for hot cards, in microseconds of broker time.
 MIN_CHUNK_MICROS = 1_000_000
 MAX_CHUNK_MICROS = 86_400_000_000
-# Rows per chunk the correcting pass may walk before refolding the card whole.
-HEAD_ROWS = 1000
-# Largest correction set the plan broadcasts.
-BROADCAST_ROWS = 2_000_000
+# Sampled messages by which a card at the hot threshold is recognised.
+SAMPLED_MESSAGES = 10_000
 
 # Columns handed to the fold.  Times travel as integers (epoch seconds or
 # microseconds) so Arrow types are the same on the way in and out.
@@ -81,15 +74,9 @@ FOLD_OUTPUT_DDL = (
     "prev_postcode INT, prev_secs BIGINT, distance_km DOUBLE, speed_kmps DOUBLE, "
     "rule_speed BOOLEAN, status STRING"
 )
-# Extra columns of a chunked (speculative) walk.
-CHUNK_EXTRA = ["fold_key", "chunk", "latitude", "longitude", "profile_postcode", "prev_latitude",
-               "prev_longitude", "profile_secs"]
-CHUNK_OUTPUT_DDL = (FOLD_OUTPUT_DDL + ", fold_key BIGINT, chunk BIGINT, latitude DOUBLE, longitude DOUBLE, "
-                    "profile_postcode INT, prev_latitude DOUBLE, prev_longitude DOUBLE, profile_secs BIGINT, "
-                    "chunk_pos BIGINT, after_pc INT, after_lat DOUBLE, after_lon DOUBLE, after_secs BIGINT")
-CORRECTION_DDL = ("kafka_partition INT, kafka_offset BIGINT, fix_prev_postcode INT, fix_prev_secs BIGINT, "
-                  "fix_distance_km DOUBLE, fix_speed_kmps DOUBLE, fix_rule_speed BOOLEAN, fix_status STRING, "
-                  "unresolved_card BIGINT")
+# What a walk over chunks keeps besides: the chunk, and the place its next one may start from.
+CHUNK_EXTRA = ["fold_key", "chunk", "latitude", "longitude"]
+CHUNK_OUTPUT_DDL = FOLD_OUTPUT_DDL + ", fold_key BIGINT, chunk BIGINT, latitude DOUBLE, longitude DOUBLE"
 
 
 def fold_key():
@@ -102,14 +89,13 @@ def fold_key():
 class Carry:
     """State carried from one row to the next within a task."""
 
-    __slots__ = ("key", "last_pos", "state", "pos")
+    __slots__ = ("key", "last_pos", "state")
 
     def __init__(self, key=None, last_pos=None, state=None):
         self.key = key
         self.last_pos = last_pos
         # (postcode, latitude, longitude, epoch seconds) of the last genuine row
         self.state = state
-        self.pos = 0
 
 
 def score_one(st, lat, lon, secs, r_ucl, r_score, limit: float = SPEED_LIMIT_KMPS):
@@ -121,13 +107,12 @@ def score_one(st, lat, lon, secs, r_ucl, r_score, limit: float = SPEED_LIMIT_KMP
     return d, sp, fast, not (r_ucl or r_score or fast)
 
 
-def advance(cols: dict, n: int, carry: Carry, limit: float = SPEED_LIMIT_KMPS, track: bool = False):
+def advance(cols: dict, n: int, carry: Carry, limit: float = SPEED_LIMIT_KMPS):
     """Walk ``n`` rows sorted by (key, arrival order), updating ``carry``.
 
     ``cols`` maps the fold input names to Python lists (``fold_key`` may hold
     any comparable key, such as (card, chunk) pairs).  Returns the kept-row
-    mask and the computed output lists; with ``track`` also each row's position
-    among its key's scorable rows and the state after it.
+    mask and the computed output lists.
     """
     key, part, off = cols["fold_key"], cols["kafka_partition"], cols["kafka_offset"]
     reject, r_ucl, r_score = cols["reject_reason"], cols["rule_ucl"], cols["rule_score"]
@@ -137,10 +122,9 @@ def advance(cols: dict, n: int, carry: Carry, limit: float = SPEED_LIMIT_KMPS, t
     keep = [True] * n
     prev_pc, prev_secs = [None] * n, [None] * n
     dist, speed, fast_out, status = [None] * n, [None] * n, [None] * n, [None] * n
-    pos_out, after = ([None] * n, [None] * n) if track else (None, None)
     for i in range(n):
         if key[i] != carry.key:
-            carry.key, carry.last_pos, carry.state, carry.pos = key[i], None, None, 0
+            carry.key, carry.last_pos, carry.state = key[i], None, None
         pos = (part[i], off[i])
         if pos == carry.last_pos:
             keep[i] = False
@@ -155,11 +139,6 @@ def advance(cols: dict, n: int, carry: Carry, limit: float = SPEED_LIMIT_KMPS, t
         prev_pc[i], prev_secs[i], dist[i], speed[i], fast_out[i] = st[0], st[3], d, sp, fast
         status[i] = GENUINE_STATUS if genuine else FRAUD
         carry.state = (pc[i], lat[i], lon[i], secs[i]) if genuine else st
-        if track:
-            pos_out[i], after[i] = carry.pos, carry.state
-            carry.pos += 1
-    if track:
-        return keep, prev_pc, prev_secs, dist, speed, fast_out, status, pos_out, after
     return keep, prev_pc, prev_secs, dist, speed, fast_out, status
 
 
@@ -175,100 +154,23 @@ def _computed_arrays(batch, prev_pc, prev_secs, dist, speed, fast, status):
             pa.array(fast, type=pa.bool_()), pa.array(status, type=text_type)]
 
 
-def _fold_batches(batches: Iterator[pa.RecordBatch], limit: float = SPEED_LIMIT_KMPS) -> Iterator[pa.RecordBatch]:
-    """Exact walk: one key per card, rows in arrival order."""
+def _fold_batches(batches: Iterator[pa.RecordBatch], limit: float = SPEED_LIMIT_KMPS,
+                  chunked: bool = False) -> Iterator[pa.RecordBatch]:
+    """Walk rows in arrival order per card, or per chunk of a card; each starts from its profile columns."""
     carry = Carry()
+    kept = PASS_THROUGH + COMPUTED + (CHUNK_EXTRA if chunked else [])
     for batch in batches:
         n = batch.num_rows
         if n == 0:
             continue
         cols = {name: batch.column(name).to_pylist() for name in _NEEDED}
-        keep, prev_pc, prev_secs, dist, speed, fast, status = advance(cols, n, carry, limit)
+        if chunked:
+            cols["fold_key"] = list(zip(cols["fold_key"], batch.column("chunk").to_pylist()))
+        keep, *computed = advance(cols, n, carry, limit)
+        arrays = ([batch.column(c) for c in PASS_THROUGH] + _computed_arrays(batch, *computed)
+                  + ([batch.column(c) for c in CHUNK_EXTRA] if chunked else []))
         mask = pa.array(keep, type=pa.bool_())
-        arrays = [batch.column(c).filter(mask) for c in PASS_THROUGH]
-        arrays += [a.filter(mask) for a in _computed_arrays(batch, prev_pc, prev_secs, dist, speed,
-                                                            fast, status)]
-        yield pa.RecordBatch.from_arrays(arrays, names=PASS_THROUGH + COMPUTED)
-
-
-def _fold_chunk_batches(batches: Iterator[pa.RecordBatch],
-                        limit: float = SPEED_LIMIT_KMPS) -> Iterator[pa.RecordBatch]:
-    """Walk keyed by (card, chunk); chunks of hot cards start from the profile state."""
-    carry = Carry()
-    for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        cols = {name: batch.column(name).to_pylist() for name in _NEEDED}
-        chunk = batch.column("chunk").to_pylist()
-        cols["fold_key"] = list(zip(cols["fold_key"], chunk))
-        keep, prev_pc, prev_secs, dist, speed, fast, status, pos, after = advance(
-            cols, n, carry, limit, track=True)
-        mask = pa.array(keep, type=pa.bool_())
-        arrays = [batch.column(c).filter(mask) for c in PASS_THROUGH]
-        arrays += [a.filter(mask) for a in _computed_arrays(batch, prev_pc, prev_secs, dist, speed,
-                                                            fast, status)]
-        extra = [batch.column(c) for c in CHUNK_EXTRA] + [
-                 pa.array(pos, type=pa.int64()),
-                 pa.array([a[0] if a else None for a in after], type=pa.int32()),
-                 pa.array([a[1] if a else None for a in after], type=pa.float64()),
-                 pa.array([a[2] if a else None for a in after], type=pa.float64()),
-                 pa.array([a[3] if a else None for a in after], type=pa.int64())]
-        arrays += [a.filter(mask) for a in extra]
-        names = PASS_THROUGH + COMPUTED + CHUNK_EXTRA + ["chunk_pos", "after_pc", "after_lat",
-                                                         "after_lon", "after_secs"]
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
-
-
-def _value(v):
-    return None if pd.isna(v) else v
-
-
-def _correct_card(key, heads: pd.DataFrame, exits: pd.DataFrame,
-                  limit: float = SPEED_LIMIT_KMPS) -> pd.DataFrame:
-    """Carry the true state through one hot card's chunks; emit rows whose outputs change.
-
-    ``heads`` holds each chunk's first scorable rows with their speculative
-    outcome; ``exits`` each chunk's speculative end state and scorable count.
-    """
-    out = []
-    if len(heads) == 0 or len(exits) == 0:
-        return pd.DataFrame(out, columns=CORRECTION_DDL_COLUMNS)
-    heads = heads.sort_values(["chunk", "chunk_pos"], kind="mergesort")
-    exits = exits.sort_values("chunk", kind="mergesort")
-    by_chunk = {c: g for c, g in heads.groupby("chunk", sort=False)}
-    first = heads.iloc[0]
-    guess = (_value(first.profile_postcode), _value(first.prev_latitude),
-             _value(first.prev_longitude), _value(first.profile_secs))
-    state = guess
-    for ex in exits.itertuples(index=False):
-        spec_exit = (_value(ex.after_pc), _value(ex.after_lat), _value(ex.after_lon),
-                     _value(ex.after_secs))
-        if state == guess:
-            state = spec_exit
-            continue
-        rows = by_chunk.get(ex.chunk)
-        synced = False
-        for r in rows.itertuples(index=False):
-            d, sp, fast, genuine = score_one(state, r.latitude, r.longitude, r.event_secs,
-                                             bool(r.rule_ucl), bool(r.rule_score), limit)
-            out.append((int(r.kafka_partition), int(r.kafka_offset),
-                        None if state[0] is None else int(state[0]), int(state[3]), d, sp, fast,
-                        GENUINE_STATUS if genuine else FRAUD, None))
-            new_state = (_value(r.postcode), r.latitude, r.longitude, r.event_secs) if genuine else state
-            if genuine and r.status == GENUINE_STATUS:
-                synced = True
-                break
-            state = new_state
-        if synced:
-            state = spec_exit
-        elif ex.n_scorable > len(rows):
-            out.append((None, None, None, None, None, None, None, None, int(key[0])))
-            break
-    return pd.DataFrame(out, columns=CORRECTION_DDL_COLUMNS)
-
-
-CORRECTION_DDL_COLUMNS = [c.strip().split(" ")[0] for c in CORRECTION_DDL.split(",")]
+        yield pa.RecordBatch.from_arrays([a.filter(mask) for a in arrays], names=kept)
 
 
 def _chunk_expr(hot_keys: list[int], chunk_micros: int):
@@ -350,6 +252,8 @@ def fold_input(decoded: DataFrame, profile: DataFrame, dim: DataFrame, partition
     return (screen
             .withColumn("rule_score", F.when(F.col("reject_reason").isNull(),
                                              rule_score(F.col("score"), score_floor)))
+            # Only the quarantine needs the raw payload, and only of rejected messages.
+            .withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload")))
             .withColumn("broker_us", F.unix_micros("broker_ts"))
             .withColumn("event_secs", F.unix_seconds("event_time"))
             .withColumn("profile_secs", F.unix_seconds("profile_time"))
@@ -379,12 +283,18 @@ def plan_split(decoded: DataFrame, partitions: int, hot_threshold: int | None =
     messages (and at least HOT_FLOOR); slices give the busiest card about one
     task's share each.  Returns (hot card ids, slice length, span or None).
     """
-    floor = HOT_FLOOR if hot_threshold is None else hot_threshold
-    # No more than 2 * partitions cards can each hold over 1 / (2 * partitions) of the messages.
-    total, counts = message_counts(decoded, floor, 2 * partitions if hot_threshold is None else None)
+    every = 1
     if hot_threshold is None:
+        total = decoded.count()  # needs no decoding
         hot_threshold = max(HOT_FLOOR, total // (2 * partitions))
-    counts = [kv for kv in counts if kv[1] > hot_threshold]
+        if total <= hot_threshold:
+            return [], chunk_micros or MAX_CHUNK_MICROS, None
+        every = max(1, hot_threshold // SAMPLED_MESSAGES)
+    # The counts only steer the plan, so a sample by log position will do; verdicts cover all messages.
+    # At most ``2 * partitions`` cards can each hold over 1 / (2 * partitions) of the messages.
+    sampled = decoded if every == 1 else decoded.where(
+        F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(every)) == 0)
+    total, counts = message_counts(sampled, hot_threshold // every, 2 * partitions if every > 1 else None)
     if not counts:
         return [], chunk_micros or MAX_CHUNK_MICROS, None
     span = broker_span(decoded)
@@ -408,57 +318,95 @@ def distinct_screen(decoded: DataFrame, profile: DataFrame, dim: DataFrame,
         .drop("fold_key", "chunk")
 
 
-def _corrections(walked: DataFrame, head_rows: int, limit: float = SPEED_LIMIT_KMPS) -> DataFrame:
-    """Per hot card, the rows whose outcome changes once the true state is carried in."""
-    hot = walked.where((F.col("chunk") >= 0) & F.col("reject_reason").isNull())
-    heads = hot.where(F.col("chunk_pos") < head_rows)
-    # Fresh column ids for the second side, so the cogroup never sees one input twice.
-    exit_cols = ["fold_key", "chunk", "chunk_pos", "after_pc", "after_lat", "after_lon", "after_secs"]
-    exits = hot.select(*[F.col(c).alias(c) for c in exit_cols]).groupBy("fold_key", "chunk").agg(
-        F.max_by(F.struct("after_pc", "after_lat", "after_lon", "after_secs"), "chunk_pos").alias("x"),
-        F.count(F.lit(1)).alias("n_scorable")) \
-        .select("fold_key", "chunk", "x.*", "n_scorable")
-    return heads.groupBy("fold_key").cogroup(exits.groupBy("fold_key")).applyInPandas(
-        lambda key, head, end: _correct_card(key, head, end, limit), CORRECTION_DDL)
+STATE = ["start_postcode", "start_latitude", "start_longitude", "start_secs"]
+CHUNK_KEY = ["fold_key", "chunk"]
+
+
+def _last_genuine(walk: DataFrame) -> DataFrame:
+    """Per chunk, ``last``: place and time of its last GENUINE message, or null."""
+    place = F.struct(*[F.col(c).alias(s) for c, s in zip(("postcode", "latitude", "longitude", "event_secs"), STATE)])
+    order = F.when(F.col("status") == GENUINE_STATUS, F.struct("broker_us", "kafka_partition", "kafka_offset"))
+    return walk.groupBy(*CHUNK_KEY).agg(F.max_by(place, order).alias("last"))
+
+
+def _next_starts(chunks: DataFrame) -> DataFrame:
+    """The chunks to walk again, with the state ``wanted`` to start from.
+
+    ``chunks`` tells how each was last walked: from which state (``start``; null is the profile's)
+    and to which last genuine place.  Once every chunk starts from the last genuine place before
+    it, all are right.  The first wrong one of a card gets its true start, so each round settles
+    at least one.  A place that no chunk changes, as after a message dated in the future, would
+    then move on by one chunk a round; so where ``still`` chunks in a row changed nothing, as many
+    further ones are tried with the same place at once.
+    """
+    order = Window.partitionBy("fold_key").orderBy("chunk")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    placed = (chunks.withColumn("place", F.row_number().over(order))
+              .withColumn("true_start", F.last("last", ignorenulls=True).over(before))
+              .withColumn("still", F.col("place") - 1 - F.coalesce(
+                  F.max(F.when(F.col("last").isNotNull(), F.col("place"))).over(before), F.lit(0)))
+              .withColumn("wrong", ~F.col("start").eqNullSafe(F.col("true_start"))))
+    first = F.min(F.when(F.col("wrong"), F.struct("place", "true_start", "still"))).over(Window.partitionBy("fold_key"))
+    tried = (F.col("place") >= F.col("first.place")) & (F.col("place") <= F.col("first.place") + F.col("first.still"))
+    return (placed.withColumn("first", first)
+            .withColumn("wanted", F.when(tried, F.col("first.true_start")).otherwise(F.col("true_start")))
+            .where((tried | F.col("wrong")) & ~F.col("start").eqNullSafe(F.col("wanted")))
+            .select(*CHUNK_KEY, "wanted"))
+
+
+def _fold_hot(hot: DataFrame, walk) -> DataFrame:
+    """The rows of hot cards, cut into chunks, with their verdicts.
+
+    Every round walks the wrong chunks in parallel and keeps what it found in a checkpoint; at
+    the end each chunk's rows are taken from its last round.  The table of chunks is small: a
+    chunk stands for about one task's share of rows.
+    """
+    rows = hot.checkpoint()
+    walks = [rows.mapInArrow(walk, CHUNK_OUTPUT_DDL).checkpoint()]
+    none = F.lit(None).cast(_last_genuine(walks[0]).schema["last"].dataType)
+    chunks = _last_genuine(walks[0]).select(*CHUNK_KEY, none.alias("start"), "last", F.lit(0).alias("round")).checkpoint()
+    while True:
+        again = _next_starts(chunks).checkpoint()
+        if again.isEmpty():
+            break
+        started = rows.join(F.broadcast(again), CHUNK_KEY)
+        for column, state in zip(("profile_postcode", "prev_latitude", "prev_longitude", "profile_secs"), STATE):
+            started = started.withColumn(column, F.when(F.col("wanted").isNull(), F.col(column))
+                                         .otherwise(F.col(f"wanted.{state}")))
+        walks.append(started.select(rows.columns)
+                     .sortWithinPartitions(*CHUNK_KEY, "broker_us", "kafka_partition", "kafka_offset")
+                     .mapInArrow(walk, CHUNK_OUTPUT_DDL).checkpoint())
+        found = again.join(_last_genuine(walks[-1]), CHUNK_KEY).select(
+            *CHUNK_KEY, F.col("wanted").alias("start"), "last", F.lit(len(walks) - 1).alias("round"))
+        chunks = chunks.join(again, CHUNK_KEY, "left_anti").unionByName(found).checkpoint()
+    latest = [walk.join(F.broadcast(chunks.where(F.col("round") == number)), CHUNK_KEY, "left_semi")
+              for number, walk in enumerate(walks)]
+    return reduce(DataFrame.unionByName, latest).select(*PASS_THROUGH, *COMPUTED)
 
 
 def last_genuine_state(decoded: DataFrame, profile: DataFrame, dim: DataFrame,
                        partitions: int | None = None, hot_threshold: int | None = None,
-                       chunk_micros: int | None = None, head_rows: int = HEAD_ROWS,
-                       score_floor: int = SCORE_FLOOR,
+                       chunk_micros: int | None = None, score_floor: int = SCORE_FLOOR,
                        speed_limit: float = SPEED_LIMIT_KMPS) -> DataFrame:
     """Every distinct message, scored in arrival order per card or rejected.
 
-    Returns the screening columns plus ``broker_ts``, ``transaction_dt`` and
-    ``payload`` for the sinks that need them.  By default a card is hot when
+    Returns the screening columns plus ``broker_ts``, ``transaction_dt`` and, of rejected
+    messages, ``payload`` for the sinks that need them.  By default a card is hot when
     it holds more than half of one task's even share of the messages, and a hot
     card's chunks are sized to hold about one task's share each.  Scores below
     ``score_floor`` and travel faster than ``speed_limit`` (km/s) are fraud.
     """
     n = partitions or int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_keys, chunk_micros, span = plan_split(decoded, n, hot_threshold, chunk_micros)
-    prepared = fold_input(decoded, profile, dim, n, hot_keys, chunk_micros, span, score_floor)
+
+    def prepared(messages: DataFrame, hot: list[int]) -> DataFrame:
+        return fold_input(messages, profile, dim, n, hot, chunk_micros, span, score_floor)
+
     walk = partial(_fold_batches, limit=speed_limit)
     if not hot_keys:
-        return finish(prepared.drop("chunk").mapInArrow(walk, FOLD_OUTPUT_DDL))
+        return finish(prepared(decoded, []).drop("chunk").mapInArrow(walk, FOLD_OUTPUT_DDL))
     checkpoint_root(decoded.sparkSession)
-    walked = prepared.mapInArrow(partial(_fold_chunk_batches, limit=speed_limit), CHUNK_OUTPUT_DDL).checkpoint()
-    fixes = _corrections(walked, head_rows, speed_limit).checkpoint()
-    unresolved = fixes.where(F.col("unresolved_card").isNotNull()).select(
-        F.col("unresolved_card").alias("fold_key")).distinct()
-    changes = fixes.where(F.col("unresolved_card").isNull()).drop("unresolved_card")
-    if changes.count() <= BROADCAST_ROWS:
-        changes = F.broadcast(changes)
-    fixed = walked.join(changes, ["kafka_partition", "kafka_offset"], "left")
-    for c in COMPUTED:
-        fixed = fixed.withColumn(c, F.when(F.col("fix_status").isNotNull(), F.col(f"fix_{c}"))
-                                 .otherwise(F.col(c)))
-    settled = fixed.join(F.broadcast(unresolved), "fold_key", "left_anti").select(*PASS_THROUGH, *COMPUTED)
-    if unresolved.count() == 0:
-        return finish(settled)
-    redo = prepared.join(F.broadcast(unresolved), "fold_key", "left_semi") \
-        .withColumn("chunk", F.lit(-1).cast("bigint")) \
-        .repartition("fold_key").sortWithinPartitions("fold_key", "broker_us", "kafka_partition",
-                                                      "kafka_offset") \
-        .drop("chunk").mapInArrow(walk, FOLD_OUTPUT_DDL)
-    return finish(settled.unionByName(redo))
+    is_hot = F.coalesce(F.col("decode_ok") & F.col("card_id").isin(hot_keys), F.lit(False))
+    settled = _fold_hot(prepared(decoded.where(is_hot), hot_keys), partial(walk, chunked=True))
+    others = prepared(decoded.where(~is_hot), []).drop("chunk").mapInArrow(walk, FOLD_OUTPUT_DDL)
+    return finish(others.unionByName(settled))

@@ -12,13 +12,13 @@ from swipeguard.schemas import SCREENED_COLUMNS
 from test_fold_brute_force import _same
 
 
-@pytest.mark.parametrize("chunk_minutes,head_rows", [(60, 1000), (10, 2), (60 * 24 * 7, 1)])
-def test_split_equals_sequential_walk(spark, odd, chunk_minutes, head_rows):
+@pytest.mark.parametrize("chunk_minutes", [60 * 24, 60 * 24 * 3, 60 * 24 * 7])
+def test_split_equals_sequential_walk(spark, odd, chunk_minutes):
     inp = Inputs(spark, odd)
     decoded = decode_payload(inp.message_log)
     assert hot_cards(decoded, 50), "the odd tables hold a busy card"
     split = last_genuine_state(decoded, inp.profile, inp.dim, hot_threshold=50,
-                               chunk_micros=chunk_minutes * 60 * 1_000_000, head_rows=head_rows)
+                               chunk_micros=chunk_minutes * 60 * 1_000_000)
     expected, _ = brute_force.screen_tables(odd)
     _same(expected, split.select(*SCREENED_COLUMNS))
 
