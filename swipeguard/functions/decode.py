@@ -17,6 +17,7 @@ from ..schemas import PAYLOAD_TEXT_SCHEMA
 from .timeparse import parse_stream_time
 
 _CORRUPT = "_corrupt_payload"
+_NEXT_FIELD = r'\}\s*,\s*"'
 _INTEGER_TEXT = r"\A-?[0-9]+\z"
 _DECIMAL_TEXT = r"\A-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
@@ -54,8 +55,11 @@ def decode_payload(messages: DataFrame, payload_col: str = "payload") -> DataFra
     amount = _double_field(txt["amount"])
     pos = _int_field(txt["pos_id"], "bigint")
     postcode = _int_field(txt["postcode"], "int")
-    is_object = (F.col("_j.m").isNotNull() & F.col("_j.end_mark").isNotNull()
-                 & F.col(f"_j.{_CORRUPT}").isNull())
+    # What follows the object could still continue ours with fields of its own.  As array
+    # elements, such fields are no values at all; few payloads need this second look.
+    alone = F.size(F.from_json(F.concat(F.lit("["), F.col(payload_col), F.lit("]")), "array<string>")) == 1
+    is_object = (F.col("_j.m").isNotNull() & F.col("_j.end_mark").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+                 & (~F.col(payload_col).rlike(_NEXT_FIELD) | F.coalesce(alone, F.lit(False))))
     ok = (is_object & card.isNotNull() & amount.isNotNull() & postcode.isNotNull()
           & (txt["member_id"].isNull() | member.isNotNull())
           & (txt["pos_id"].isNull() | pos.isNotNull()))

@@ -58,19 +58,20 @@ SAMPLED_MESSAGES = 10_000
 # microseconds) so Arrow types are the same on the way in and out.
 FOLD_INPUT = [
     "fold_key", "kafka_partition", "kafka_offset", "broker_us", "card_id", "member_id", "amount",
-    "pos_id", "postcode", "transaction_dt", "payload", "event_secs", "reject_reason", "rule_ucl",
-    "rule_score", "latitude", "longitude", "profile_postcode", "profile_secs", "prev_latitude",
+    "pos_id", "postcode", "transaction_dt", "payload", "event_secs", "reject_reason", "ucl", "score",
+    "rule_ucl", "rule_score", "latitude", "longitude", "profile_postcode", "profile_secs", "prev_latitude",
     "prev_longitude",
 ]
 PASS_THROUGH = [
     "kafka_partition", "kafka_offset", "broker_us", "card_id", "member_id", "amount", "pos_id",
-    "postcode", "transaction_dt", "payload", "event_secs", "reject_reason", "rule_ucl", "rule_score",
+    "postcode", "transaction_dt", "payload", "event_secs", "reject_reason", "ucl", "score",
+    "rule_ucl", "rule_score",
 ]
 COMPUTED = ["prev_postcode", "prev_secs", "distance_km", "speed_kmps", "rule_speed", "status"]
 FOLD_OUTPUT_DDL = (
     "kafka_partition INT, kafka_offset BIGINT, broker_us BIGINT, card_id BIGINT, member_id BIGINT, "
     "amount DOUBLE, pos_id BIGINT, postcode INT, transaction_dt STRING, payload STRING, "
-    "event_secs BIGINT, reject_reason STRING, rule_ucl BOOLEAN, rule_score BOOLEAN, "
+    "event_secs BIGINT, reject_reason STRING, ucl DOUBLE, score INT, rule_ucl BOOLEAN, rule_score BOOLEAN, "
     "prev_postcode INT, prev_secs BIGINT, distance_km DOUBLE, speed_kmps DOUBLE, "
     "rule_speed BOOLEAN, status STRING"
 )
@@ -252,6 +253,8 @@ def fold_input(decoded: DataFrame, profile: DataFrame, dim: DataFrame, partition
     return (screen
             .withColumn("rule_score", F.when(F.col("reject_reason").isNull(),
                                              rule_score(F.col("score"), score_floor)))
+            .withColumn("ucl", F.when(F.col("reject_reason").isNull(), F.col("ucl")))
+            .withColumn("score", F.when(F.col("reject_reason").isNull(), F.col("score")))
             # Only the quarantine needs the raw payload, and only of rejected messages.
             .withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload")))
             .withColumn("broker_us", F.unix_micros("broker_ts"))

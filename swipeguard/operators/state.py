@@ -27,13 +27,16 @@ def upsert_last_genuine(profile: DataFrame, screened: DataFrame) -> DataFrame:
 
     Limit and score stay; cards without a profile gain none.
     """
-    moved = profile.join(latest_genuine(screened), "card_id", "left")
+    return move_profiles(profile, latest_genuine(screened))
+
+
+def move_profiles(profile: DataFrame, places: DataFrame) -> DataFrame:
+    """Profiles with the place and time that ``places(card_id, new_postcode, new_time)`` holds for their card."""
     has = F.col("new_time").isNotNull()
-    return moved.select(
-        "card_id", "ucl",
-        F.when(has, F.col("new_postcode")).otherwise(F.col("postcode")).alias("postcode"),
-        F.when(has, F.col("new_time")).otherwise(F.col("transaction_time")).alias("transaction_time"),
-        "score")
+    return (profile.join(places.select("card_id", "new_postcode", "new_time"), "card_id", "left")
+            .withColumn("postcode", F.when(has, F.col("new_postcode")).otherwise(F.col("postcode")))
+            .withColumn("transaction_time", F.when(has, F.col("new_time")).otherwise(F.col("transaction_time")))
+            .select(*profile.columns))
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:

@@ -45,14 +45,21 @@ def complete_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(found)
 
 
-def publish(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version under ``root``; returns the version path."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what ``folder`` holds; none if it doesn't exist."""
+    fs, hpath = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def publish(df: DataFrame, root: str, partition_by: list[str] | None = None, mark: str = "",
+            fmt: str = "parquet") -> str:
+    """Write ``df`` as a new version under ``root``; returns the version path, which ends in ``mark``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists")
+    path = f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}{mark and '-'}{mark}"
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
     return path
 
 

@@ -180,7 +180,7 @@ def batch_replay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     fold(decode_payload(inp.message_log), profile, inp.dim).write.mode("overwrite") \
         .parquet(f"{root}/screened")
     screened = spark.read.parquet(f"{root}/screened")
-    ledger.write_batch(ledger.stream_rows(screened, 0), f"{root}/ledger")
+    ledger.ledger_table(spark, f"{root}/ledger").write(ledger.stream_rows(screened, 0), 0)
     (screened.where(F.col("reject_reason").isNotNull())
      .select(*MESSAGE_KEY, "payload", "reject_reason")
      .write.mode("overwrite").parquet(f"{root}/quarantine"))

@@ -32,7 +32,7 @@ from ..session import work_dir
 from ..sources.incremental import record_mark
 from ..sources.postcodes import checked_broadcast
 from .jobs import run_available
-from .scoring import partitioned_profile, verdict_schema
+from .scoring import VERDICT_DDL, partitioned_profile
 
 REFRESH = dt.timedelta(hours=4)
 REBUILD = dt.timedelta(days=7)
@@ -84,7 +84,7 @@ def screening_cycle(spark: SparkSession, data_dir: str, refresh: dt.timedelta =
     log = inp.message_log
     span = log.agg(F.min("broker_ts").alias("lo"), F.max("broker_ts").alias("hi")).first()
     if span["lo"] is None:
-        return spark.createDataFrame([], verdict_schema(spark)).select(
+        return spark.createDataFrame([], VERDICT_DDL).select(
             *SCREENED_COLUMNS, F.lit(None).cast("string").alias("profile_version"))
     root = work_dir(spark, "cycle")
     ledger_root, snapshot_root = f"{root}/ledger", f"{root}/score_snapshot"
@@ -112,7 +112,7 @@ def screening_cycle(spark: SparkSession, data_dir: str, refresh: dt.timedelta =
             changes.withColumn("starts", _import_time(due))))
         sink = run_available(spark, source, profile, dim, f"{root}/stream")
         profile.unpersist()
-        top = spark.read.parquet(sink.verdicts).agg(F.max("batch_id")).first()[0]
+        top = sink.verdicts.last_batch()
         top = done if top is None else top
         versions += [(b, profile_path.rsplit("/", 1)[-1]) for b in range(done + 1, top + 1)]
         done = top
@@ -121,7 +121,7 @@ def screening_cycle(spark: SparkSession, data_dir: str, refresh: dt.timedelta =
             mark = due[-1][1]
             record_mark(spark, f"{root}/marks", "score_updates", mark)
         # Rebuild from the ledger: history plus every streamed verdict so far.
-        streamed = ledger.scan_ledger(spark, sink.ledger)
+        streamed = sink.ledger.read()
         full = ledger.scan_ledger(spark, ledger_root).select(
             "card_id", "amount", "postcode", "pos_id", "event_time", "status").unionByName(
             streamed.select("card_id", "amount", "postcode", "pos_id", "event_time", "status"))
@@ -130,6 +130,5 @@ def screening_cycle(spark: SparkSession, data_dir: str, refresh: dt.timedelta =
         start, index = end, index + 1
     # One row per stream batch: small, bounded by the number of restarts.
     version_of = spark.createDataFrame(versions, "batch_id BIGINT, profile_version STRING")
-    batches = spark.read.parquet(sink.verdicts)
-    return batches.select(*SCREENED_COLUMNS, "batch_id").join(
+    return sink.results().select(*SCREENED_COLUMNS, "batch_id").join(
         F.broadcast(version_of), "batch_id", "left").drop("batch_id")

@@ -8,8 +8,10 @@ committed micro-batch.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..schemas import MESSAGE_LOG_DDL
 
@@ -58,10 +60,53 @@ def file_source(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep per-card state in RocksDB (off-heap, spills to disk) unless a store was chosen.
+
+    The choice is recorded in a new query's checkpoint; restarts keep it.
+    """
+    current = spark.conf.get(_PROVIDER_KEY, None)
+    if current in (None, "", _DEFAULT_PROVIDER):
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
+def add_offsets(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges ``[start, end)`` in order, with ``offsets`` added and ranges that touch joined."""
+    starts, ends = np.concatenate([starts, offsets]), np.concatenate([ends, offsets + 1])
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    opens = np.append(True, starts[1:] > reach[:-1])[:len(starts)]
+    return starts[opens], reach[np.append(opens[1:], True)[:len(starts)]]
+
+
+def _unseen(_, pdfs, state):
+    """The partition's records that no earlier batch or chunk held."""
+    starts, ends = (np.array(side, np.int64) for side in (state.get if state.exists else ((), ())))
+    for pdf in pdfs:
+        pdf = pdf.drop_duplicates("kafka_offset")
+        offsets = pdf["kafka_offset"].to_numpy(np.int64)
+        at = np.searchsorted(starts, offsets, side="right") - 1
+        new = (at < 0) | (offsets >= np.append(ends, 0)[at])
+        starts, ends = add_offsets(starts, ends, offsets[new])
+        yield pdf[new]
+    state.update((starts.tolist(), ends.tolist()))
+
+
 def distinct_records(stream: DataFrame) -> DataFrame:
     """Each record once, however late or often it is delivered again.
 
-    State keeps one key per record for as long as the query lives: no age limit can tell a
-    late first delivery from a repeated one.
+    State holds the ranges of offsets seen in each partition: one range while records come in
+    order, and more only around those still missing.
     """
-    return stream.dropDuplicates(["kafka_partition", "kafka_offset"])
+    columns = ["kafka_partition", "kafka_offset", "broker_ts", "msg_key", "payload"]
+    # Times pass through pandas as integers.
+    rows = stream.select(*[F.unix_micros(c).alias(c) if c == "broker_ts" else F.col(c) for c in columns])
+    once = rows.groupBy("kafka_partition").applyInPandasWithState(
+        _unseen, "kafka_partition INT, kafka_offset BIGINT, broker_ts BIGINT, msg_key STRING, payload STRING",
+        "starts ARRAY<BIGINT>, ends ARRAY<BIGINT>", "append", GroupStateTimeout.NoTimeout)
+    return once.withColumn("broker_ts", F.timestamp_micros("broker_ts"))

@@ -27,6 +27,11 @@ PAYLOADS = [
     ("[1, 2]", False),
     ('{"card_id": 1, "amount": 5, "postcode": 1} junk', False),
     ('{"card_id": 1, "amount": 5, "postcode": 1}{"card_id": 2, "amount": 5, "postcode": 1}', False),
+    ('{"card_id": 1, "amount": 5, "postcode": 1},"x":1', False),
+    ('{"card_id": 1, "amount": 5, "postcode": 1},"end_mark":1', False),
+    ('{"card_id": 1, "amount": 5, "postcode": 1},"m":{"card_id": 2, "amount": 5, "postcode": 1}', False),
+    ('{"card_id": 1, "amount": 5, "postcode": 1, "note": "a }, \\"b"}', True),
+    ('{"card_id": 1, "amount": 5, "postcode": 1, "more": {"a": 1}, "b": 2}', True),
     ("{'card_id': 1, 'amount': 5, 'postcode': 1}", False),
     ('[{"card_id": 1, "amount": 5, "postcode": 1}]', False),
     ('{"card_id": "1\\n", "amount": 5, "postcode": 1}', False),

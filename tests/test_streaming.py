@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from swipeguard.operators.state import upsert_last_genuine
 from swipeguard.plans.inputs import Inputs
 from swipeguard.schemas import SCREENED_COLUMNS
 from swipeguard.streaming.jobs import publish_inputs, run_available
 from swipeguard.streaming.scoring import ScreeningSink
+from swipeguard.streaming.source import add_offsets
 
 
 def _write_in_order(log, folder: str, pieces: int) -> None:
@@ -35,16 +38,15 @@ def test_stream_in_batches_with_restart_equals_fold(spark, odd):
     profile, dim = publish_inputs(inp, root)
     source = f"{root}/src/*/*.parquet"
     sink = run_available(spark, source, profile, dim, f"{root}/run", max_files_per_trigger=1)
-    first = sink.results(spark).count()
+    first = sink.results().count()
     # Restart from the same checkpoint with nothing new: no row is added.
     sink = run_available(spark, source, profile, dim, f"{root}/run", max_files_per_trigger=1)
-    streamed = sink.results(spark).select(*SCREENED_COLUMNS)
+    streamed = sink.results().select(*SCREENED_COLUMNS)
     assert streamed.count() == first
     batch = inp.screened.select(*SCREENED_COLUMNS)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    batches = spark.read.parquet(sink.verdicts).select("batch_id").distinct().count()
-    assert batches >= 4
-    ledger = spark.read.parquet(sink.ledger)
+    assert sink.verdicts.last_batch() >= 3
+    ledger = sink.ledger.read()
     assert ledger.count() == batch.where(F.col("status").isNotNull()).count()
     assert ledger.select("rowid").distinct().count() == ledger.count()
     assert os.path.isdir(f"{root}/run/out/feed")
@@ -59,30 +61,20 @@ def test_records_delivered_again_later_add_nothing(spark, odd):
     again.coalesce(1).write.parquet(f"{root}/src/piece999")
     profile, dim = publish_inputs(inp, root)
     sink = run_available(spark, f"{root}/src/*/*.parquet", profile, dim, f"{root}/run", max_files_per_trigger=1)
-    streamed, batch = (df.select(*SCREENED_COLUMNS) for df in (sink.results(spark), inp.screened))
+    streamed, batch = (df.select(*SCREENED_COLUMNS) for df in (sink.results(), inp.screened))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    assert spark.read.parquet(sink.ledger).count() == batch.where(F.col("status").isNotNull()).count()
+    assert sink.ledger.read().count() == batch.where(F.col("status").isNotNull()).count()
 
 
 def test_replayed_batch_replaces_its_rows(spark, odd):
     inp = Inputs(spark, odd)
-    screened = inp.screened.limit(200).withColumn("card_id", F.col("card_id").cast("string")) \
-        .withColumn("member_id", F.col("member_id").cast("string")) \
-        .withColumn("pos_id", F.col("pos_id").cast("string")) \
-        .withColumn("broker_us", F.unix_micros("broker_ts")) \
-        .withColumn("event_secs", F.unix_seconds("event_time")) \
-        .withColumn("prev_secs", F.unix_seconds("prev_time")) \
-        .select("kafka_partition", "kafka_offset", "broker_us", "card_id", "member_id", "amount", "pos_id",
-                "postcode", "transaction_dt", "payload", "event_secs", "reject_reason", "rule_ucl",
-                "rule_score", "prev_postcode", "prev_secs", "distance_km", "speed_kmps", "rule_speed",
-                "status")
-    frozen = screened.cache()
-    sink = ScreeningSink(tempfile.mkdtemp(prefix="sink-test-"))
-    sink(frozen, 7)
-    once = spark.read.parquet(sink.ledger).count()
-    sink(frozen, 7)
-    assert spark.read.parquet(sink.ledger).count() == once
-    assert sink.results(spark).count() == frozen.count()
+    messages = inp.message_log.limit(200).cache()
+    sink = ScreeningSink(spark, tempfile.mkdtemp(prefix="sink-test-"), inp.profile, inp.dim)
+    sink(messages, 7)
+    once = sink.ledger.read().count()
+    sink(messages, 7)
+    assert sink.ledger.read().count() == once
+    assert sink.results().count() == messages.select("kafka_partition", "kafka_offset").distinct().count()
 
 
 def test_screening_cycle_screens_every_message_once(spark, odd):
@@ -105,23 +97,12 @@ def test_stream_source_delivers_each_record_once(spark, odd):
     assert_same_rows(stream_source(spark, odd), duck_rows(odd, reference_sql.LOG_RECORDS_ONCE))
 
 
-def test_sink_can_print_the_feed(spark, odd, capfd):
+def test_sink_can_print_the_feed(spark, odd):
     inp = Inputs(spark, odd)
-    rows = inp.screened.where(F.col("status").isNotNull()).limit(5) \
-        .withColumn("card_id", F.col("card_id").cast("string")) \
-        .withColumn("member_id", F.col("member_id").cast("string")) \
-        .withColumn("pos_id", F.col("pos_id").cast("string")) \
-        .withColumn("broker_us", F.unix_micros("broker_ts")) \
-        .withColumn("event_secs", F.unix_seconds("event_time")) \
-        .withColumn("prev_secs", F.unix_seconds("prev_time")) \
-        .select("kafka_partition", "kafka_offset", "broker_us", "card_id", "member_id", "amount", "pos_id",
-                "postcode", "transaction_dt", "payload", "event_secs", "reject_reason", "rule_ucl",
-                "rule_score", "prev_postcode", "prev_secs", "distance_km", "speed_kmps", "rule_speed",
-                "status").cache()
-    sink = ScreeningSink(tempfile.mkdtemp(prefix="print-test-"), print_feed=True)
-    sink(rows, 0)
-    lines = spark.read.text(f"{sink.feed}/batch_id=0").count()
-    assert lines == rows.count() == 5
+    sink = ScreeningSink(spark, tempfile.mkdtemp(prefix="print-test-"), inp.profile, inp.dim, print_feed=True)
+    sink(inp.message_log.limit(50), 0)
+    lines = spark.read.text(f"{sink.feed}/batch=0/*").count()
+    assert lines == sink.results().where(F.col("status").isNotNull()).count() > 0
 
 
 def test_cycle_first_period_equals_batch_fold_of_its_messages(spark, odd):
@@ -142,3 +123,41 @@ def test_cycle_first_period_equals_batch_fold_of_its_messages(spark, odd):
     batch = last_genuine_state(decode_payload(early), inp.profile, inp.dim).select(*first.columns)
     assert first.count() == early.select("kafka_partition", "kafka_offset").distinct().count()
     assert first.exceptAll(batch).count() == 0 and batch.exceptAll(first).count() == 0
+
+
+def _same_rows(got, want) -> None:
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_log_read_partition_by_partition_is_corrected(spark, odd):
+    """Cards whose messages lie in several partitions are judged in the order of the log all the same."""
+    inp = Inputs(spark, odd)
+    root = tempfile.mkdtemp(prefix="partition-test-")
+    for number in range(3):
+        part = inp.message_log.where(F.col("kafka_partition") % 3 == 2 - number)
+        part.coalesce(1).write.parquet(f"{root}/src/piece{number}")
+    profile, dim = publish_inputs(inp, root)
+    sink = run_available(spark, f"{root}/src/*/*.parquet", profile, dim, f"{root}/run", max_files_per_trigger=1)
+    assert sink.results().where(F.col("replaces").isNotNull()).count() > 0
+    batch = inp.screened.cache()
+    _same_rows(sink.results().select(*SCREENED_COLUMNS), batch.select(*SCREENED_COLUMNS))
+    scored = batch.where(F.col("status").isNotNull()).select("kafka_partition", "kafka_offset", "status")
+    _same_rows(sink.ledger.read().select(*scored.columns), scored)
+    _same_rows(sink.current_profile(), upsert_last_genuine(inp.profile, batch))
+    # Merging, writing a merged batch again and merging once more change nothing for readers.
+    before = sink.ledger.read().drop("replaces").cache()
+    before.count()
+    sink.ledger.merge(1)
+    _same_rows(sink.ledger.read().drop("replaces"), before)
+    sink.ledger.write(sink.ledger.batch(0), 0)
+    sink.ledger.merge()
+    _same_rows(sink.ledger.read().drop("replaces"), before)
+    profile.unpersist()
+
+
+def test_offset_ranges():
+    starts = ends = np.array([], np.int64)
+    for offsets, ranges in (([2, 0, 1], [(0, 3)]), ([7, 5], [(0, 3), (5, 6), (7, 8)]), ([6], [(0, 3), (5, 8)]),
+                            ([], [(0, 3), (5, 8)]), ([4, 3], [(0, 8)])):
+        starts, ends = add_offsets(starts, ends, np.array(offsets, np.int64))
+        assert list(zip(starts.tolist(), ends.tolist())) == ranges
