@@ -51,11 +51,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def new_version(root: str, mark: str = "") -> str:
+    """Path of a version to be written under ``root`` now; it ends in ``mark``."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}{mark and '-'}{mark}"
+
+
 def publish(df: DataFrame, root: str, partition_by: list[str] | None = None, mark: str = "",
             fmt: str = "parquet") -> str:
     """Write ``df`` as a new version under ``root``; returns the version path, which ends in ``mark``."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}{mark and '-'}{mark}"
+    path = new_version(root, mark)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -53,8 +53,11 @@ class BatchTable:
         """The rows of one batch as written."""
         return self.spark.read.schema(self.schema).parquet(*self._version(f"{self.root}/batch={batch_id}"))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest rows of all batches, or of those before batch ``before``."""
+    def read(self, before: int | None = None, after: int | None = None) -> DataFrame:
+        """The newest rows of all batches, or of those before batch ``before``.
+
+        With ``after``, files that hold no later batch are left out; a merged file may hold both.
+        """
         def wanted(number: int) -> bool:
             return before is None or number < before
 
@@ -63,9 +66,10 @@ class BatchTable:
         for number in reversed(self._numbers(f"{self.root}/merged", "upto")):
             if wanted(number) and (merged := self._version(f"{self.root}/merged/upto={number}")):
                 upto = number
+                merged = merged if after is None or upto > after else []
                 break
         paths = [path for number in self._numbers(self.root, "batch")
-                 if wanted(number) and (upto is None or number > upto)
+                 if wanted(number) and (upto is None or number > upto) and (after is None or number > after)
                  for path in self._version(f"{self.root}/batch={number}")]
         if not merged + paths:
             return self.spark.createDataFrame([], self.schema)

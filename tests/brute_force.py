@@ -141,8 +141,11 @@ def km(a, b):
     return math.acos(max(-1.0, min(1.0, c))) * 180 / math.pi * 60 * 1.1515 * 1.609344
 
 
-def screen(messages, profile, dim, score_floor=200, speed_limit=0.25):
-    """Rows keyed by (partition, offset), scored in arrival order per card."""
+def screen(messages, profile, dim, score_floor=200, speed_limit=0.25, score_at=None):
+    """Rows keyed by (partition, offset), scored in arrival order per card.
+
+    ``score_at(card, broker_ts, score)`` gives the score in force, if it differs from the profile's.
+    """
     seen = {}
     for m in messages:
         seen.setdefault((m["kafka_partition"], m["kafka_offset"]), m)
@@ -163,6 +166,8 @@ def screen(messages, profile, dim, score_floor=200, speed_limit=0.25):
         key = (m["kafka_partition"], m["kafka_offset"])
         out[key] = row
         prof = profile.get(d["card_id"]) if ok else None
+        if prof and score_at:
+            prof = {**prof, "score": score_at(d["card_id"], m["broker_ts"], prof["score"])}
         if not ok:
             row["reject_reason"] = "bad_payload"
         elif d["event_time"] is None:
