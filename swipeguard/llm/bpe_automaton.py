@@ -164,8 +164,16 @@ class AutomatonTokenizer:
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Encode new pieces, normalized and split in one call where they stay apart."""
+        if not pieces:
+            return
         texts = [p.decode("utf-8", "replace") for p in pieces]
         joined = " ".join(texts)
+        if joined.split() != texts:  # other white space than ASCII's would vanish or part a piece among the others
+            spaced = {at for at, text in enumerate(texts) if text.split() != [text]}
+            for at in spaced:
+                self._remember(pieces[at], self._piece(texts[at]))
+            self._learn([piece for at, piece in enumerate(pieces) if at not in spaced])
+            return
         clean = self.normalizer.normalize_str(joined) if self.normalizer else joined
         apart = clean.split(" ")
         if len(apart) != len(pieces) or any(t in joined for t in self.special):
