@@ -9,11 +9,16 @@ The first copy of each run stays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from swipeguard.llm.native import bind
+from swipeguard.session import work_dir
 
 WINDOW = 3
+#: A run is common if it makes up more than one in this many copies, so there are fewer common runs than that.
+COMMON_SHARE = 1000
+#: Tasks that share the copies of a common run.
+SPREAD = 64
 #: Where lines are broken.  Plain strings, as a pattern with a look behind takes most of the time.
 SENTENCE_ENDS = (". ", "! ", "? ", "\u3002")
 #: Scripts written without spaces count a word per character.
@@ -28,8 +33,13 @@ def _broken(text: Column) -> Column:
     return text
 
 
+def _half(long_hash: Column) -> Column:
+    """The upper 32 bits of a hash."""
+    return F.shiftright(long_hash, 32).cast("int")
+
+
 def _runs(text: Column) -> Column:
-    """Array of the text's runs: number of the first and last part, and two hashes as a 128-bit key.
+    """Array of the text's runs: number of the first and last part, and two hashes as a 96-bit key.
 
     Blank lines take no part: a run skips them, and a cut takes those inside it along.
     """
@@ -43,7 +53,7 @@ def _runs(text: Column) -> Column:
         hashes = [found[at + step].hash for step in range(WINDOW)]
         return F.struct(found[at].at.alias("first"), found[at + (WINDOW - 1)].at.alias("last"),
                         F.xxhash64(*hashes).alias("key"),
-                        F.xxhash64(F.lit(1), *reversed(hashes)).alias("check"))
+                        _half(F.xxhash64(F.lit(1), *reversed(hashes))).alias("check"))
 
     return bind(lines, lambda found: F.when(
         F.size(found) >= WINDOW,
@@ -101,34 +111,53 @@ def _kept_lines(text: Column, runs: Column, min_words: int) -> Column:
             bind(_without(parts, cuts), without_loose_ends), joined))))
 
 
+def _repeated_runs(runs: DataFrame) -> DataFrame:
+    """The runs that occur more than once: key, number of copies and smallest document id; stored for reuse."""
+    spark = runs.sparkSession
+    counted = (runs.groupBy("key", "check").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+               .where("copies > 1"))
+    path = work_dir(spark, "repeated-runs")
+    counted.write.parquet(path)
+    return spark.read.schema(counted.schema).parquet(path)
+
+
+def _copies(runs: DataFrame) -> DataFrame:
+    """All copies of repeated runs with the ``first_id`` that holds one; common runs are spread over tasks."""
+    repeated = _repeated_runs(runs)
+    total = repeated.agg(F.sum("copies")).first()[0] or 0
+    is_common = F.col("copies") * COMMON_SHARE > total
+    common = repeated.where(is_common).select("key", "check", F.lit(True).alias("common"))
+    part = F.when(F.col("common"), F.pmod("print", F.lit(SPREAD))).otherwise(0).alias("part")
+    parts = F.when(is_common, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    return (runs.join(F.broadcast(common), ["key", "check"], "left").select(*runs.columns, part)
+            .join(repeated.select("key", "check", "first_id", F.explode(parts).alias("part")).hint("shuffle_hash"),
+                  ["key", "check", "part"]))
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         min_words: int = 25) -> DataFrame:
     """``docs`` with later copies of passages cut from the text, and ``removed_lines``.
 
     A passage has three sentences or lines in a row, and ``min_words`` words or three whole
     lines.  ``removed_lines`` counts lines gone whole; one that keeps a sentence is not among
-    them.  Earlier means a smaller id, then an earlier place.  A copy that overlaps the first
-    one in the same text stays.  Sentences are compared without white space at their ends.
-    Texts with fewer than three sentences, empty and null ones are unchanged.  Rows that agree in id and text
-    count as one document, so neither loses lines to the other.  A column named
-    ``removed_lines`` is replaced.
+    them.  Earlier means a smaller id (null ids come last), then an earlier place.  A copy that
+    overlaps the first one in the same text stays.  Sentences are compared without white space at
+    their ends.  Texts with fewer than three sentences, empty and null ones are unchanged.  Rows
+    with the same id lose no lines to each other.  A column named ``removed_lines`` is replaced.
     """
     ident = F.col(id_col).alias("id")
-    print_of = F.xxhash64(F.col(text_col)).alias("print")
+    print_of = _half(F.xxhash64(F.col(text_col))).alias("print")
     runs = docs.select(ident, print_of, F.explode(_runs(F.col(text_col))).alias("run")).select(
         "id", "print", "run.*")
-    first_seen = (runs.groupBy("key", "check")
-                  .agg(F.min(F.struct("id", "print", "first", "last")).alias("seen"),
-                       F.count("*").alias("copies"))
-                  .where("copies > 1").drop("copies"))
-    own = F.col("id").eqNullSafe(F.col("seen.id")) & (F.col("print") == F.col("seen.print"))
-    cuts = (runs.join(first_seen, ["key", "check"])
-            .where(~own | (F.col("first") > F.col("seen.last")))
+    # In the document that comes first, a copy goes only if it lies behind the first one there.
+    here = Window.partitionBy("id", "print", "key", "check")
+    cuts = (_copies(runs).repartition("id", "print").withColumn("until", F.min("last").over(here))
+            .where(~F.col("id").eqNullSafe(F.col("first_id")) | (F.col("first") > F.col("until")))
             .groupBy("id", "print")
             .agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("cuts"))
             .select(F.col("id").alias("cut_id"), F.col("print").alias("cut_print"), "cuts"))
     marked = docs.drop("removed_lines").select(F.struct("*").alias("row"), ident, print_of)
-    joined = marked.join(cuts, F.col("id").eqNullSafe(F.col("cut_id"))
+    joined = marked.join(cuts.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("cut_id"))
                          & (F.col("print") == F.col("cut_print")), "left")
     text = F.col("row").getField(text_col)
     kept = joined.select("row", F.when(F.col("cuts").isNotNull(), _kept_lines(text, F.col("cuts"), min_words)).alias("kept"))
