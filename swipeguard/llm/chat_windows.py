@@ -2,9 +2,12 @@
 
 Each turn becomes ``<|im_start|>role``, a line end, its text and ``<|im_end|>`` with a line
 end.  A conversation over the budget is cut between turns into windows.  Running token
-counts choose where: a window takes turns as long as they fit.  Later windows repeat the
-opening system turn and a few turns of history, which carry no loss; each assistant text is
-under the loss mask once, where it is new.
+counts choose where: they are divided into equal blocks, and turns that end in one block make
+a window.  Later windows repeat the opening system turn and a few turns of history, which
+carry no loss; each assistant text is under the loss mask once, where it is new.
+
+No step but reading back holds a whole conversation: counts run over stretches of it, and
+texts are gathered per window.
 
 Control strings inside texts are escaped: between ``<`` and ``|``, with any backslashes
 there already, one more backslash is put.  ``unescape`` takes it out again.
@@ -12,10 +15,14 @@ there already, one more backslash is put.  ``unescape`` takes it out again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from swipeguard.llm.native import bind
 
+#: Turn numbers whose token counts are summed up together, and the stretch of turns without a number.
+STRETCH, NO_TURN = 1024, -(1 << 30)
+#: Copies of a system turn that a conversation's windows are joined with.
+SPREAD = 16
 START, END, ROLE_BREAK = "<|im_start|>", "<|im_end|>\n", "<|im_break|>"
 
 
@@ -27,64 +34,65 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", "<$1|")
 
 
-def count_tokens(text: Column) -> Column:
-    """Upper estimate of a text's tokens without a tokenizer: a third of its UTF-8 bytes, and the turn marks."""
-    return F.ceil(F.octet_length(text) / 3) + 6
-
-
-def format_conversations(turns: DataFrame, budget: int = 2048, history_turns: int = 2,
-                         history_tokens: int = 512) -> DataFrame:
+def format_conversations(turns: DataFrame, budget: int = 8192, history_turns: int = 2,
+                         tokens_col: str | None = None) -> DataFrame:
     """One row per window: ``conv_id``, ``window``, ``text``, ``repeated_turns``, ``loss_spans``.
 
-    ``turns`` has ``conv_id, turn, role, text``; other columns are ignored.  ``repeated_turns``
-    of the window's turns lead it and are known from earlier windows.  ``loss_spans`` are
-    ``(start, length)`` in characters of ``text``.  No text is cut: a turn over the budget gets
-    a window of its own.  Null roles and texts count as empty, null turn numbers come first,
-    and turns of equal number are ordered by role and text; repeated rows all stay.
+    ``turns`` has ``conv_id, turn, role, text``; other columns are ignored.  ``tokens_col`` may
+    name one with the token count of each formatted turn; without it, its UTF-8 bytes count,
+    which no tokenizer exceeds.  No window is over ``budget`` unless a single turn is: no text is
+    cut.  A quarter of the budget is kept for the system turn and one for history; what doesn't
+    fit there isn't repeated.  Every ``STRETCH`` turn numbers, a window starts without history.
+
+    Window numbers ascend within a conversation.  ``repeated_turns`` of the window's turns lead it
+    and are known from earlier windows.  ``loss_spans`` are ``(start, length)`` in characters of
+    ``text``.  Null roles and texts count as empty, null turn numbers come first, and turns of
+    equal number are ordered by role and text; repeated rows all stay.
     """
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
     head = F.concat(F.lit(START), F.replace(escape(role), F.lit("\n"), F.lit(ROLE_BREAK)), F.lit("\n"))
-    shown = turns.select("conv_id", F.struct(
-        "turn", role.alias("role"), text.alias("raw"), head.alias("head"), escape(text).alias("body"),
-        count_tokens(text).alias("tokens")).alias("entry"))
-    whole = shown.groupBy("conv_id").agg(F.array_sort(F.collect_list("entry")).alias("turns"))
-    whole = whole.select("conv_id", "turns", (F.col("turns")[0].role == "system").cast("int").alias("system"))
-
-    # Tokens before each turn, and in all: one running sum per conversation.
-    sums = F.aggregate("turns", F.array(F.lit(0).cast("long")),
-                       lambda acc, t: F.concat(acc, F.array(F.element_at(acc, -1) + t.tokens)))
-    whole = whole.select("*", sums.alias("before"))
-    system_tokens = F.when(F.col("system") == 1, F.col("before")[1]).otherwise(F.lit(0))
-    whole = whole.select("*", system_tokens.alias("system_tokens"))
-
-    # A window starts where the next turn would no longer fit beside system turn and history.
-    room = F.greatest(F.lit(1), F.lit(budget - history_tokens) - F.col("system_tokens"))
-    first_room = F.lit(budget)
-
-    def next_start(acc: Column, at: Column) -> Column:
-        here = F.element_at(acc, -1)
-        limit = F.when(F.size(acc) == 1, first_room).otherwise(room)
-        full = F.get(F.col("before"), at + 1) - F.get(F.col("before"), here) > limit
-        return F.when(full & (at > here) & (at > F.col("system")), F.concat(acc, F.array(at))).otherwise(acc)
-
-    starts = F.aggregate(F.sequence(F.lit(0), F.size("turns") - 1), F.array(F.lit(0)), next_start)
-    whole = whole.select("*", starts.alias("starts"))
-    windows = whole.select(
-        "conv_id", "turns", "before", "system", F.posexplode("starts").alias("window", "start"),
-        F.col("starts").alias("starts")).withColumn(
-        "stop", F.coalesce(F.get("starts", F.col("window") + 1), F.size("turns")))
-    depth = F.lit(0)
-    for back in range(1, history_turns + 1):
-        fits = ((F.col("start") - back >= F.col("system"))
-                & (F.get("before", F.col("start")) - F.get("before", F.col("start") - back) <= history_tokens))
-        depth = F.when(fits, back).otherwise(depth) if back == 1 else F.when(fits & (depth == back - 1), back).otherwise(depth)
-    windows = windows.withColumn("history", F.when(F.col("window") == 0, 0).otherwise(depth))
-    lead = F.when((F.col("window") > 0) & (F.col("system") == 1), F.slice("turns", 1, 1)).otherwise(
-        F.slice("turns", 1, 0))
-    windows = windows.select(
-        "conv_id", "window", (F.size(lead) + F.col("history")).alias("repeated_turns"),
-        F.concat(lead, F.slice("turns", F.col("start") - F.col("history") + 1,
-                               F.col("stop") - F.col("start") + F.col("history"))).alias("shown"))
+    tokens = F.col(tokens_col) if tokens_col else F.octet_length("head") + F.octet_length("body") + len(END)
+    share = budget // 4
+    block = max(1, share)  # a window's turns end in one block and start in it or the one before
+    shown = turns.select("conv_id", "turn", role.alias("role"), text.alias("raw"), head.alias("head"),
+                         escape(text).alias("body"), *([tokens_col] if tokens_col else []))
+    shown = shown.select("conv_id", F.coalesce(F.floor(F.col("turn") / STRETCH), F.lit(NO_TURN)).alias("stretch"),
+                         "turn", "role", "raw", "head", "body", tokens.cast("long").alias("tokens"))
+    opening = F.min(F.struct(F.col("stretch"), F.col("turn"), F.col("role"), F.col("raw"), F.col("head"), F.col("body"),
+                             F.col("tokens")))
+    system = (shown.groupBy("conv_id").agg(opening.alias("opening"))
+              .where((F.col("opening.role") == "system") & (F.col("opening.tokens") <= share)))
+
+    order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "raw")
+    before = F.coalesce(F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # A turn longer than a block has a window to itself.
+    placed = (shown.withColumn("place", F.row_number().over(order))
+              .withColumn("span", F.struct(F.floor((before + F.col("tokens") - 1) / block).alias("block"),
+                                           (F.col("tokens") > block).alias("long")))
+              .withColumn("opens", ~F.col("span").eqNullSafe(F.lag("span").over(order))))
+    numbered = placed.withColumn("window", F.shiftleft("stretch", 32) + F.max(F.when(F.col("opens"), F.col("place")))
+                                 .over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    uses = [F.struct("window", F.lit(True).alias("new"))]
+    length = F.lit(0).cast("long")
+    for ahead in range(1, history_turns + 1):  # this turn and those up to the window that it leads
+        length = length + (F.col("tokens") if ahead == 1 else F.lead("tokens", ahead - 1).over(order))
+        leads = F.coalesce(F.lead("opens", ahead).over(order), F.lit(False)) & (length <= share)
+        uses.append(F.when(leads, F.struct(F.lead("window", ahead).over(order).alias("window"), F.lit(False).alias("new"))))
+    used = (numbered.withColumn("uses", F.array(*uses))
+            .withColumn("use", F.explode(F.filter("uses", lambda use: use.isNotNull())))
+            .select("conv_id", "use.window", F.struct("place", "use.new", "turn", "role", "head", "body").alias("entry")))
+    windows = used.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list("entry")).alias("shown"))
+
+    # The system turn leads all windows but the first, where it is new; one that is history already moves up.
+    part = F.pmod(F.xxhash64("window"), F.lit(SPREAD)).alias("part")
+    leads = system.select(F.col("conv_id").alias("of"), "opening", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("of_part"))
+    windows = windows.select("*", part).join(
+        leads, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")), "left")
+    first = (F.shiftright("window", 32) == F.col("opening.stretch")) & (F.col("shown")[0].place == 1)
+    lead = F.when(F.col("opening").isNotNull() & ~first, F.array(F.struct(
+        F.lit(0).alias("place"), F.lit(False).alias("new"), F.col("opening.turn"), F.col("opening.role"),
+        F.col("opening.head"), F.col("opening.body")))).otherwise(F.slice("shown", 1, 0))
+    windows = windows.select("conv_id", "window", F.concat(lead, "shown").alias("shown"))
 
     # Where each turn begins in the window's text; a window has few turns, so this stays short.
     lengths = F.aggregate("shown", F.array(F.lit(0)), lambda acc, t: F.concat(acc, F.array(
@@ -92,12 +100,11 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history_turns: in
     windows = windows.withColumn("places", lengths)
     spans = F.filter(
         F.transform("shown", lambda t, at: F.struct(
-            F.when((at >= F.col("repeated_turns")) & (t.role == "assistant"),
-                   F.get(F.col("places"), at) + F.length(t["head"])).alias("start"),
+            F.when(t.new & (t.role == "assistant"), F.get(F.col("places"), at) + F.length(t["head"])).alias("start"),
             F.length(t.body).alias("length"))), lambda s: s.start.isNotNull())
     rendered = F.array_join(F.transform("shown", lambda t: F.concat(t["head"], t.body, F.lit(END))), "")
-    return windows.select("conv_id", "window", rendered.alias("text"), "repeated_turns",
-                          spans.alias("loss_spans"))
+    return windows.select("conv_id", "window", rendered.alias("text"),
+                          F.size(F.filter("shown", lambda t: ~t.new)).alias("repeated_turns"), spans.alias("loss_spans"))
 
 
 def read_back(windows: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from swipeguard.plans.publish import complete_versions, publish, read_current
+
 SLOTS = 4096
 
 
@@ -59,11 +61,15 @@ def balance(sizes: DataFrame, shards: int, previous: DataFrame | None = None) ->
             .select(F.col("pair.slot").alias("virtual_slot"), F.col("pair.shard").alias("shard")))
 
 
-def store_map(slot_map: DataFrame, folder: str, version: int) -> DataFrame:
-    """Write a map as ``version`` under ``folder``, where older versions stay, and read it back."""
-    path = f"{folder}/version={version}"
-    slot_map.coalesce(1).write.parquet(path)
-    return slot_map.sparkSession.read.schema("virtual_slot int, shard int").parquet(path)
+def next_map(sizes: DataFrame, shards: int, folder: str) -> DataFrame:
+    """The newest map under ``folder``, edited for these sizes and shards and stored there as a new version.
+
+    Older versions stay.  Without any, a first map is made.
+    """
+    spark = sizes.sparkSession
+    previous = read_current(spark, folder) if complete_versions(spark, folder) else None
+    return spark.read.schema("virtual_slot int, shard int").parquet(
+        publish(balance(sizes, shards, previous).coalesce(1), folder))
 
 
 def assign_shards(docs: DataFrame, sizes: DataFrame, slot_map: DataFrame) -> DataFrame:
@@ -88,12 +94,12 @@ def shard_documents(docs: DataFrame, shards: int, folder: str, id_col: str = "do
     """Each document's ``doc_id``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard``, ``position``.
 
     ``size`` is the text's UTF-8 bytes plus one; a null text has none.  Repeated ids share a
-    slot and null ids share one; each row gets a position of its own.  The map is stored as
-    version 1 under ``folder``.
+    slot and null ids share one; each row gets a position of its own.  The map is kept
+    under ``folder``: a later call edits the newest version, so that few documents move.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
                        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
                        slot_of(id_col, slots).alias("virtual_slot"))
     sizes = slot_sizes(rows, slots)
-    return assign_shards(rows, sizes, store_map(balance(sizes, shards), folder, 1))
+    return assign_shards(rows, sizes, next_map(sizes, shards, folder))

@@ -107,7 +107,7 @@ def test_chat_round_trip_in_windows(spark):
     rows += [(1, i, "user" if i % 2 else "assistant", prose(i, 40)) for i in range(1, 30)]
     turns = spark.createDataFrame([(*r, "extra") for r in rows],
                                   "conv_id long, turn int, role string, text string, window string")
-    windows = chat_windows.format_conversations(turns, budget=800, history_tokens=300)
+    windows = chat_windows.format_conversations(turns, budget=2400)
     read = {r.conv_id: r for r in chat_windows.read_back(windows).collect()}
     for conv in (1, 2, 3, 4):
         own = [(r or "", t or "") for c, _, r, t in rows if c == conv]
@@ -115,7 +115,7 @@ def test_chat_round_trip_in_windows(spark):
         assert read[conv].loss_text == "".join(t for r, t in own if r == "assistant")
     shown = windows.where("conv_id = 1").orderBy("window").collect()
     assert len(shown) > 3 and all(w.text.startswith("<|im_start|>system\nbe kind") for w in shown)
-    assert all(len(w.text) < 800 * 3 for w in shown) and all(w.repeated_turns > 1 for w in shown[1:])
+    assert all(len(w.text) <= 2400 for w in shown) and all(w.repeated_turns > 1 for w in shown[1:])
 
 
 def test_quality_measures_and_verdict(docs):
