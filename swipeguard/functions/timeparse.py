@@ -38,8 +38,3 @@ def parse_history_time(text: Column) -> Column:
 
 def parse_stream_time(text: Column) -> Column:
     return parse_strict(text, STREAM_TIME_PATTERN)
-
-
-def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since the epoch of a UTC timestamp."""
-    return F.unix_seconds(ts)

@@ -8,7 +8,6 @@ one gets a fresh temporary folder (never on a cluster).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,17 +65,3 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     root = checkpoint_root(spark)
     run = uuid.uuid4().hex[:12]
     return "/".join([root, "swipeguard", *parts, run])
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme for Python-side checks of local folders."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
