@@ -37,11 +37,6 @@ SCREENED_COLUMNS = [
     "rule_score", "rule_speed", "status", "reject_reason",
 ]
 
-# Ledger as the batch layer scans it.
-LEDGER_DDL = ("rowid STRING, card_id BIGINT, member_id BIGINT, amount DOUBLE, postcode INT, "
-              "pos_id BIGINT, transaction_dt STRING, event_time TIMESTAMP, status STRING, "
-              "origin STRING, kafka_partition INT, kafka_offset BIGINT, load_batch BIGINT")
-
 # Time text patterns: the history file is year-first, stream messages day-first.
 HISTORY_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 STREAM_TIME_PATTERN = "dd-MM-yyyy HH:mm:ss"
