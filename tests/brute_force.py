@@ -141,10 +141,11 @@ def km(a, b):
     return math.acos(max(-1.0, min(1.0, c))) * 180 / math.pi * 60 * 1.1515 * 1.609344
 
 
-def screen(messages, profile, dim, score_floor=200, speed_limit=0.25, score_at=None):
+def screen(messages, profile, dim, score_floor=200, speed_limit=0.25, score_at=None, limit_at=None):
     """Rows keyed by (partition, offset), scored in arrival order per card.
 
-    ``score_at(card, broker_ts, score)`` gives the score in force, if it differs from the profile's.
+    ``score_at(card, broker_ts, score)`` gives the score in force, if it differs from the profile's;
+    ``limit_at(card, broker_ts, rows so far)`` the limit.
     """
     seen = {}
     for m in messages:
@@ -168,6 +169,8 @@ def screen(messages, profile, dim, score_floor=200, speed_limit=0.25, score_at=N
         prof = profile.get(d["card_id"]) if ok else None
         if prof and score_at:
             prof = {**prof, "score": score_at(d["card_id"], m["broker_ts"], prof["score"])}
+        if prof and limit_at:
+            prof = {**prof, "ucl": limit_at(d["card_id"], m["broker_ts"], out)}
         if not ok:
             row["reject_reason"] = "bad_payload"
         elif d["event_time"] is None:
