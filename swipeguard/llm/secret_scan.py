@@ -26,8 +26,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 ANY_HEX = re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{64,}(?![0-9A-Za-z])")
 SIGNED = re.compile(r"(?<![\w.-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)(?![\w-])", re.ASCII)
-#: Inside quoted strings, line ends and slashes of a key are escaped, at times more than once.
-BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/])+?)-----END \1-----", re.ASCII)
+#: Lines such as ``Proc-Type: 4,ENCRYPTED`` may precede the key itself.  Inside quoted strings, line
+#: ends and slashes are escaped, at times more than once.
+BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}KEY)-----((?:(?:\s|\\+[nrt])*[A-Za-z-]{1,40}: [^\r\n\\]{0,200})*)"
+                   r"((?:[A-Za-z0-9+/=\s]|\\+[nrt/])+?)-----END \1-----", re.ASCII)
 ESCAPED_SPACE = re.compile(r"\\+[nrt]")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{44,}|[A-Za-z0-9_-]{44,})={0,2}(?![A-Za-z0-9+/_=-])")
 
@@ -114,6 +116,11 @@ def is_ssh_key(data: bytes) -> bool:
     return bool(named) and re.fullmatch(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]{2,60}", named[0]) is not None
 
 
+def is_ciphertext(data: bytes) -> bool:
+    """Whether bytes can be a key encrypted as a whole: full cipher blocks, as many as a short key fills."""
+    return len(data) >= 32 and len(data) % 8 == 0
+
+
 def is_signed_token(header: str, payload: str) -> bool:
     """Whether the first two parts of a dotted token are JSON objects and the first names an algorithm."""
     try:
@@ -138,8 +145,8 @@ def confirmed_spans(text: str) -> list[Span]:
         spans += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
     taken = []
     for m in BLOCK.finditer(text) if "-----BEGIN" in text else ():
-        data = _decode(ESCAPED_SPACE.sub("", m[2]).replace("\\", ""))
-        if is_encoded_key(data) or is_ssh_key(data):
+        data = _decode(ESCAPED_SPACE.sub("", m[3]).replace("\\", ""))
+        if is_encoded_key(data) or is_ssh_key(data) or "ENCRYPTED" in m[2] and is_ciphertext(data):
             spans.append(("key_block", *m.span()))
             taken.append(m.span())
     for m in BASE64.finditer(text):
