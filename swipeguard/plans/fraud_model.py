@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel, Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.geo import SPEED_LIMIT_KMPS, distance_km
+from ..functions.geo import SPEED_LIMIT_KMPS, distance_km, elapsed_seconds
 from ..functions.timeparse import parse_history_time
 from ..operators.past import genuine_past
 from ..operators.profile import card_score
@@ -26,10 +26,15 @@ from .inputs import Inputs
 
 CUT = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 PAYMENT = ["card_id", "transaction_time", "amount", "postcode", "pos_id", "recorded_status"]
-FEATURES = ["log_amount", "no_amount", "excess", "over_limit", "no_past", "unreachable", "all_unreachable", "nearest",
+FEATURES = ["amount_size", "no_amount", "excess", "over_limit", "no_past", "unreachable", "share_unreachable", "nearest",
             "no_place", "score_part", "low_score", "no_score"]
 
 
+def _size(amount: Column) -> Column:
+    """Amounts differ by factors, so they are compared as logarithms; null if there is none."""
+    return F.when(amount.isNotNull() & ~F.isnan(amount), F.log1p(F.greatest(amount, F.lit(0.0))))
+
+
 def payment_features(payments: DataFrame, scores: DataFrame, dim: DataFrame) -> DataFrame:
     """``payments`` with the model's features, none of them null.
 
@@ -43,30 +48,27 @@ def payment_features(payments: DataFrame, scores: DataFrame, dim: DataFrame) ->
     past = genuine_past(earlier, payments.select("card_id", F.col("transaction_time").alias("at")))
     rows = (placed.join(past.withColumnRenamed("at", "transaction_time"), ["card_id", "transaction_time"])
             .join(scores.select("card_id", "score"), "card_id", "left"))
-    # Amounts differ by factors, so they are compared as logarithms.
-    log = F.log1p(F.greatest("amount", F.lit(0.0)))
-    logs = F.transform(F.filter("past", lambda p: p.amount.isNotNull()), lambda p: F.log1p(F.greatest(p.amount, F.lit(0.0))))
-    speeds = F.filter(F.transform("past", lambda p: distance_km(
-        F.col("latitude"), F.col("longitude"), p.postcode.latitude, p.postcode.longitude)
-        / (F.unix_seconds("transaction_time") - F.unix_seconds(p["at"]))), lambda speed: speed.isNotNull())
-    distances = F.transform("past", lambda p: distance_km(
-        F.col("latitude"), F.col("longitude"), p.postcode.latitude, p.postcode.longitude))
-    zero = F.lit(0.0)
-    rows = rows.withColumn("logs", logs).withColumn("speeds", speeds).withColumn("log", log)
-    count = F.size("logs")
-    rows = rows.withColumn("mean", F.when(count > 0, F.aggregate("logs", zero, lambda a, x: a + x) / count))
-    spread = F.sqrt(F.aggregate("logs", zero, lambda a, x: a + (x - F.col("mean")) * (x - F.col("mean"))) / count)
-    rows = rows.withColumn("spread", F.when(count > 0, spread))
+    # What each earlier payment tells: the size of its amount, and the way from its place.
+    here = F.col("latitude"), F.col("longitude")
+    rows = (rows.withColumn("size", _size(F.col("amount")))
+            .withColumn("sizes", F.filter(F.transform("past", lambda p: _size(p.amount)), lambda size: size.isNotNull()))
+            .withColumn("distances", F.transform("past", lambda p: distance_km(*here, p.postcode.latitude, p.postcode.longitude)))
+            .withColumn("speeds", F.filter(F.zip_with("distances", "past", lambda km, p: km / elapsed_seconds(
+                F.col("transaction_time"), p["at"])), lambda speed: speed.isNotNull())))
+    zero, mean = F.lit(0.0), F.col("mean")
+    count = F.nullif(F.size("sizes"), F.lit(0))
+    rows = rows.withColumn("mean", F.aggregate("sizes", zero, lambda total, size: total + size) / count)
+    squares = F.aggregate("sizes", zero, lambda total, size: total + (size - mean) * (size - mean))
     too_fast = F.size(F.filter("speeds", lambda speed: speed > SPEED_LIMIT_KMPS))
     features = {
-        "log_amount": F.col("log"),
-        "no_amount": F.col("amount").isNull(),
-        "excess": F.col("log") - F.col("mean"),
-        "over_limit": F.col("log") > F.col("mean") + 3 * F.col("spread"),
+        "amount_size": F.col("size"),
+        "no_amount": F.col("size").isNull(),
+        "excess": F.col("size") - mean,
+        "over_limit": F.col("size") > mean + 3 * F.sqrt(squares / count),
         "no_past": F.size("past") == 0,
         "unreachable": F.get("speeds", F.lit(0)) > SPEED_LIMIT_KMPS,
-        "all_unreachable": F.when(F.size("speeds") > 0, too_fast / F.size("speeds")),
-        "nearest": F.log1p(F.array_min(distances)),
+        "share_unreachable": too_fast / F.nullif(F.size("speeds"), F.lit(0)),
+        "nearest": F.log1p(F.array_min("distances")),
         "no_place": F.col("latitude").isNull() | F.col("longitude").isNull(),
         "score_part": F.col("score") / 1000,
         "low_score": F.col("score") < SCORE_FLOOR,
