@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force
 from swipeguard.functions.decode import decode_payload
@@ -51,3 +52,24 @@ def test_report_split_flag_agrees_with_the_fold_plan(spark, sf001, monkeypatch):
     planned, _, _ = fold.plan_split(decode_payload(Inputs(spark, sf001).message_log), n)
     flagged = [r.card_id for r in hot_card_report(spark, sf001, k=20).collect() if r.split]
     assert planned and sorted(flagged) == sorted(planned)
+
+
+def test_chunks_that_depend_on_each_other_take_few_jobs(spark):
+    """Made-up payments of one card at two far places in turn: only those at the place it started from are genuine."""
+    log = spark.range(40 * 24 * 6).select(
+        F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"),
+        F.timestamp_seconds(F.lit(1_767_225_600) + F.col("id") * 600).alias("broker_ts"), F.lit("7").alias("msg_key"),
+        F.format_string('{"card_id": 7, "amount": 1.0, "postcode": %d, "transaction_dt": "%s"}', F.col("id") % 2 + 1,
+                        F.date_format(F.timestamp_seconds(F.lit(1_767_225_600) + F.col("id") * 600),
+                                      "dd-MM-yyyy HH:mm:ss")).alias("payload"))
+    profile = spark.sql("SELECT 7L card_id, 5D ucl, 1 postcode, timestamp'2025-12-31 23:00:00' transaction_time, 500 score")
+    dim = spark.sql("SELECT * FROM VALUES (1, 40D, -75D), (2, 40D, -110D) AS t(postcode, latitude, longitude)")
+    spark.sparkContext.setJobGroup("split", "split")
+    try:
+        split = last_genuine_state(decode_payload(log), profile, dim, hot_threshold=50, chunk_micros=23 * 3_600_000_000)
+        counts = {tuple(r) for r in split.groupBy("postcode", "status").count().collect()}
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("split")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert counts == {(1, "GENUINE", 2880), (2, "FRAUD", 2880)}
+    assert len(jobs) < 60, "the jobs don't grow with every chunk"
