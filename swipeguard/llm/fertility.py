@@ -17,8 +17,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import sentencepiece
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
 from swipeguard.llm.arrow_map import TextWorker, add_text_columns, built_once, share_file
@@ -30,6 +30,8 @@ REPEAT_WINDOW = 8
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 #: Share of single bytes that any text may have beyond its band, as a name or sign can bring a few.
 BYTE_SLACK = 0.02
+#: Decimals of the values that limits are taken from.
+MEASURE_DECIMALS, STRAY_DECIMALS = 5, 3
 
 #: Letters of the scripts told apart, as ranges of code points.
 SCRIPTS = {
@@ -153,29 +155,46 @@ def _base_failed(min_words: int, max_repeat_percent: int) -> Column:
 
 def fit_bands(good_docs: DataFrame, tokenizer_model: str, text_col: str = "text",
               lang_col: str = "lang", min_docs: int = 30, outside: float = 0.005) -> dict[str, Band]:
-    """Bands from ``good_docs``, a bounded sample of good prose, by language and by script.
+    """Bands from all of ``good_docs``, by language and by script; see :func:`bands_of`."""
+    texts = good_docs.select(F.col(text_col).alias("body"), F.col(lang_col).alias("lang"))
+    return bands_of(measure_texts(texts, tokenizer_model, "body").drop("body"), min_docs, outside)
+
+
+def bands_of(measured: DataFrame, min_docs: int = 30, outside: float = 0.005) -> dict[str, Band]:
+    """Bands from the measures and ``lang`` of good texts, by language and by script.
 
     Every limit leaves the share ``outside`` of a language's texts beyond it, so single odd
     texts do not move it.  Languages and scripts with fewer than ``min_docs`` texts get no band.
-    A script's band spans the usual values of all its languages in the sample.
+    A script's band spans the usual values of all its languages.
     """
-    measured = (measure_texts(good_docs.select(F.col(text_col).alias("body"),
-                                               F.col(lang_col).alias("lang")), tokenizer_model, "body")
-                .where(~_base_failed(MIN_WORDS, MAX_REPEAT_PERCENT))
-                .select("lang", "script", "n_tokens", "chars_per_token", "byte_share", "relative_entropy"))
-    table = measured.toPandas()
-    return {name: _band(texts, outside) for column in ("script", "lang")
-            for name, texts in table.groupby(column) if len(texts) >= min_docs}
-
-
-def _band(texts: pd.DataFrame, outside: float) -> Band:
-    """The band of texts in one or more languages, as wide as their usual values lie apart."""
-    usual = texts.groupby(texts.lang.fillna("")).chars_per_token.transform("median")
-    strays = (texts.chars_per_token - usual) * np.sqrt(texts.n_tokens)
-    low, high = float(usual.min()), float(usual.max())
-    return Band((low + high) / 2, float(strays.quantile(1 - outside)), (high - low) / 2,
-                float(texts.byte_share.quantile(1 - outside)) + BYTE_SLACK,
-                float(texts.relative_entropy.quantile(outside)), -float(strays.quantile(outside)))
+    # Quantiles are exact over rounded values; there are few of these however many texts there are.
+    texts = measured.where(~_base_failed(MIN_WORDS, MAX_REPEAT_PERCENT)).select(
+        "lang", "script", "n_tokens", F.coalesce("lang", F.lit("")).alias("tongue"),
+        *[F.round(c, MEASURE_DECIMALS).alias(c) for c in ("chars_per_token", "byte_share", "relative_entropy")],
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {name: band for column in ("script", "lang") for name, band in _bands_by(texts, column, min_docs, outside)}
+    finally:
+        texts.unpersist()
+
+
+def _bands_by(texts: DataFrame, column: str, min_docs: int, outside: float) -> list[tuple[str, Band]]:
+    """The band of each value of ``column``, as wide as the usual values of its languages lie apart."""
+    texts = texts.where(F.col(column).isNotNull())
+    usual = texts.groupBy(F.col(column).alias("of"), F.col("tongue").alias("in")).agg(
+        F.median("chars_per_token").alias("usual"))
+    stray = F.round((F.col("chars_per_token") - F.col("usual")) * F.sqrt("n_tokens"), STRAY_DECIMALS)
+    limits = (texts.join(F.broadcast(usual), (F.col(column) == F.col("of")) & (F.col("tongue") == F.col("in")))
+              .groupBy("of").agg(
+                  F.count("*").alias("texts"), F.min("usual").alias("low"), F.max("usual").alias("high"),
+                  F.percentile(stray, F.lit(1 - outside)).alias("above"), F.percentile(stray, F.lit(outside)).alias("below"),
+                  F.percentile("byte_share", F.lit(1 - outside)).alias("in_bytes"),
+                  F.percentile("relative_entropy", F.lit(outside)).alias("entropy"))
+              .where(F.col("texts") >= min_docs))
+    # A text whose own value is the limit stays inside it, however that was rounded.
+    measure, far = 10.0 ** -MEASURE_DECIMALS, 10.0 ** -STRAY_DECIMALS
+    return [(r["of"], Band((r.low + r.high) / 2, r.above + far, (r.high - r.low) / 2 + measure, r.in_bytes + BYTE_SLACK,
+                           r.entropy - measure, far - r.below)) for r in limits.collect()]
 
 
 def judge_quality(docs: DataFrame, tokenizer_model: str, bands: dict[str, Band] | None = None,
@@ -186,8 +205,12 @@ def judge_quality(docs: DataFrame, tokenizer_model: str, bands: dict[str, Band]
     ``bands`` holds the bands of languages and scripts; texts of other languages, or without
     one, are judged by their main script.  Null and empty texts have no words and fail.
     """
-    measured = measure_texts(docs, tokenizer_model, text_col)
+    return judge_measures(measure_texts(docs, tokenizer_model, text_col), bands, lang_col, min_words, max_repeat_percent)
+
 
+def judge_measures(measured: DataFrame, bands: dict[str, Band] | None = None, lang_col: str = "lang",
+                   min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT) -> DataFrame:
+    """Texts that were measured before, with ``base_failed`` and ``kept``."""
     def fits(band: Band) -> Column:
         above = F.lit(band.leeway) + F.lit(band.spread) / F.sqrt("n_tokens")
         below = F.lit(band.leeway) + F.lit(

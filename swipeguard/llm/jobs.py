@@ -18,8 +18,6 @@ from swipeguard.session import work_dir
 
 WORD_TOKENIZER, BYTE_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_ID = 2
-#: Labelled good texts of each language, about, from which the bands of the quality rules are fitted.
-FITTED_DOCS = 4000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -52,23 +50,30 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
                        F.sha2("loss_text", 256).alias("loss_sha256"), "formatted_chars")
 
 
+def measured_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """The measures of every document, stored without the texts."""
+    measured = fertility.measure_texts(documents(spark, data_dir, "doc_id", "text", "lang"),
+                                       tokenizer_path(PIECE_MODEL, tokenizers)).drop("text")
+    path = work_dir(spark, "text-measures")
+    measured.write.parquet(path)
+    return spark.read.schema(measured.schema).parquet(path)
+
+
+def bands_of_labelled(measured: DataFrame, data_dir: str) -> dict[str, fertility.Band]:
+    """Bands from all measured documents that are labelled as good."""
+    labels = measured.sparkSession.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1")
+    return fertility.bands_of(measured.join(labels, "doc_id", "left_semi"))
+
+
 def labelled_bands(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> dict[str, fertility.Band]:
-    """Bands from about ``FITTED_DOCS`` documents of each language labelled as good, or all if fewer."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1")
-    good = documents(spark, data_dir, "doc_id", "lang").join(labels, "doc_id", "left_semi")
-    shares = good.groupBy("lang").agg((F.lit(FITTED_DOCS) / F.count("*")).alias("share"))
-    drawn = (good.join(F.broadcast(shares.withColumnRenamed("lang", "of")), F.col("lang").eqNullSafe(F.col("of")))
-             .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
-             .select("doc_id").distinct())
-    sample = documents(spark, data_dir, "doc_id", "text", "lang").join(F.broadcast(drawn), "doc_id")
-    return fertility.fit_bands(sample, tokenizer_path(PIECE_MODEL, tokenizers))
+    """Bands from all documents labelled as good."""
+    return bands_of_labelled(measured_documents(spark, data_dir, tokenizers), data_dir)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
-    judged = fertility.judge_quality(
-        documents(spark, data_dir, "doc_id", "text", "lang"), tokenizer_path(PIECE_MODEL, tokenizers),
-        labelled_bands(spark, data_dir, tokenizers))
+    measured = measured_documents(spark, data_dir, tokenizers)
+    judged = fertility.judge_measures(measured, bands_of_labelled(measured, data_dir))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "chars_per_token", "byte_share", "relative_entropy", "script")
 

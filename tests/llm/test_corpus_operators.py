@@ -145,15 +145,28 @@ def test_odd_texts_do_not_open_the_band(spark):
     assert not kept[400] and not kept[600] and sum(kept.values()) > 390 and all(kept[500 + i] for i in range(8))
 
 
-def test_labelled_texts_are_drawn_per_language(spark, tmp_path, monkeypatch):
+def test_labelled_texts_are_drawn_per_language(spark, tmp_path):
     rows = [(i, prose(i, 40), "fr" if i % 20 == 0 else "en") for i in range(800)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.range(800).selectExpr("id doc_id", "1 quality").write.parquet(f"{tmp_path}/labels.parquet")
-    monkeypatch.setattr(jobs, "FITTED_DOCS", 100)
     folder = os.path.dirname(tokenizer("piece_bpe_32k.model"))
     assert set(jobs.labelled_bands(spark, str(tmp_path), folder)) == {"en", "fr", "latin"}
 
 
+def test_bands_are_fitted_on_all_labelled_texts(spark, tmp_path):
+    rows = [(i, prose(i, 25 + i % 20), "en") for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(9000).selectExpr("id doc_id", "1 quality").write.parquet(f"{tmp_path}/labels.parquet")
+    model = tokenizer("piece_bpe_32k.model")
+    measured = fertility.measure_texts(docs, model).where("not (n_words < 20 or 100 * n_repeat_words > 30 * n_words)").toPandas()
+    strays = (measured.chars_per_token - measured.chars_per_token.median()) * measured.n_tokens ** 0.5
+    band = jobs.labelled_bands(spark, str(tmp_path), os.path.dirname(model))["en"]
+    assert abs(band.usual - measured.chars_per_token.median()) < 1e-4
+    assert abs(band.spread - strays.quantile(0.995)) < 2e-3 and abs(band.spread_below + strays.quantile(0.005)) < 2e-3
+    assert abs(band.min_relative_entropy - measured.relative_entropy.quantile(0.005)) < 1e-4
+
+
 def encoded(data: bytes) -> str:
     return base64.urlsafe_b64encode(data).decode().rstrip("=")
 
