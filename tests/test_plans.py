@@ -64,3 +64,11 @@ def test_screen_and_fold_shuffle_messages_once(spark, sf001):
             assert _message_exchanges(plan) == 1, plan
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_only_postcodes_are_gathered_whole(spark, sf001):
+    inp = Inputs(spark, sf001)
+    for df, postcode_joins in ((inp.profile, 0), (inp.screen, 2), (inp.screened, 2)):
+        df.collect()  # joins are settled while a query runs
+        plan = _plan(df).split("== Initial Plan ==")[0]
+        assert plan.count("BroadcastHashJoin") == postcode_joins, plan
