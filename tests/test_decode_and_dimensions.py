@@ -93,3 +93,10 @@ def test_empty_inputs(spark):
     df = spark.createDataFrame([], "card_id BIGINT, member_id BIGINT, amount DOUBLE, postcode INT, "
                                    "pos_id BIGINT, transaction_dt STRING, status STRING")
     assert last_n_genuine(genuine_candidates(df)).count() == 0
+
+
+def test_a_filter_on_decoded_fields_parses_few_times(spark, odd):
+    """Each mention of a decoded field in a filter used to parse the whole payload again, a dozen times in all."""
+    decoded = decode_payload(spark.read.parquet(f"{odd}/transaction_stream.parquet")).where("decode_ok AND card_id = 7")
+    filters = [line for line in decoded._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert sum(line.count("from_json(StructField(m,") for line in filters) <= 4
