@@ -73,3 +73,16 @@ def test_chunks_that_depend_on_each_other_take_few_jobs(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert counts == {(1, "GENUINE", 2880), (2, "FRAUD", 2880)}
     assert len(jobs) < 60, "the jobs don't grow with every chunk"
+
+
+def test_long_postcode_lists_meet_messages_by_key(spark, odd, monkeypatch):
+    """Above the limit no postcode list passes through the driver, and the verdicts stay the same."""
+    from swipeguard.sources import postcodes
+    inp = Inputs(spark, odd)
+    monkeypatch.setattr(Inputs, "dim", postcodes.checked_broadcast(inp.postcodes, limit=1))
+    for threshold in (50, None):
+        split = last_genuine_state(decode_payload(inp.message_log), inp.profile, inp.dim, hot_threshold=threshold)
+        assert "rightHint=(strategy=broadcast)" not in split._jdf.queryExecution().optimizedPlan().toString()
+        expected, _ = brute_force.screen_tables(odd)
+        _same(expected, split.select(*SCREENED_COLUMNS))
+    assert postcodes.BROADCAST_ROW_LIMIT <= 100_000
