@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,12 +12,11 @@ from pyspark.sql import functions as F
 from ..functions.decode import decode_payload
 from ..functions.geo import SPEED_LIMIT_KMPS, distance_km
 from ..functions.timeparse import parse_history_time
-from ..operators.fold import last_genuine_state
 from ..operators.past import genuine_past
 from ..operators.profile import build_profile, card_score, genuine_candidates
+from ..operators.rule_counts import COUNTS, TOGETHER, rule_counts
 from ..operators.screening import (ARRIVAL_ORDER, FRAUD, GENUINE_STATUS, MESSAGE_KEY, SCORE_FLOOR,
                                    with_coordinates)
-from ..session import work_dir
 from .inputs import Inputs
 
 
@@ -39,30 +39,24 @@ def rule_threshold_sweep(spark: SparkSession, data_dir: str,
     """Verdict and rule counts of the whole message log under each distinct setting.
 
     Every setting screens all messages with a state of its own, since its verdicts decide
-    which place and time the next message is compared with.  Messages are decoded once and
-    stored without their payload.
+    which place and time the next message is compared with.  One walk over the messages
+    carries the states of all settings.
     """
     inp = Inputs(spark, data_dir)
-    decoded = decode_payload(inp.message_log).withColumn("payload", F.lit(None).cast("string"))
-    path = work_dir(spark, "decoded")
-    decoded.write.parquet(path)
-    stored = spark.read.schema(decoded.schema).parquet(path)
-
-    def counts(setting: RuleSetting) -> DataFrame:
-        profile = build_profile(inp.history, inp.card_member, inp.member_score, setting.limit_multiplier)
-        scored = last_genuine_state(stored, profile, inp.dim, score_floor=setting.score_floor,
-                                    speed_limit=setting.speed_limit).where(F.col("status").isNotNull())
-        return scored.agg(
-            F.count("status").alias("scored_count"),
-            F.count_if(F.col("status") == FRAUD).alias("fraud_count"),
-            F.count_if(F.col("status") == GENUINE_STATUS).alias("genuine_count"),
-            F.count_if("rule_ucl").alias("ucl_hits"), F.count_if("rule_score").alias("score_hits"),
-            F.count_if("rule_speed").alias("speed_hits"),
-        ).select(F.lit(float(setting.limit_multiplier)).alias("limit_multiplier"),
-                 F.lit(int(setting.score_floor)).alias("score_floor"),
-                 F.lit(float(setting.speed_limit)).alias("speed_limit"), "*")
-
-    return reduce(DataFrame.unionByName, map(counts, dict.fromkeys(settings)))
+    decoded = decode_payload(inp.message_log)
+
+    def counts(tried: tuple[RuleSetting, ...]) -> DataFrame:
+        multipliers, floors, speeds = zip(*tried)
+        profile = build_profile(inp.history, inp.card_member, inp.member_score, multipliers)
+        found = rule_counts(decoded, profile, inp.dim, floors, speeds)
+        named = spark.createDataFrame(
+            [(i, float(m), int(floor), float(speed)) for i, (m, floor, speed) in enumerate(tried)],
+            "setting BIGINT, limit_multiplier DOUBLE, score_floor INT, speed_limit DOUBLE")
+        # A log without messages has no counts; its settings are listed all the same.
+        return named.join(found, "setting", "left").select(
+            "limit_multiplier", "score_floor", "speed_limit", *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTS])
+
+    return reduce(DataFrame.unionByName, map(counts, batched(dict.fromkeys(settings), TOGETHER)))
 
 
 def repeated_payments(screened: DataFrame) -> DataFrame:

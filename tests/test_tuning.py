@@ -56,3 +56,12 @@ def test_retries_point_to_their_accepted_original(spark, odd):
             expected.add((*key, r["card_id"], *accepted[payment]))
     assert expected
     assert {tuple(r) for r in tuning_jobs.retry_false_alarms(spark, odd).collect()} == expected
+
+
+def test_one_walk_serves_all_settings_and_split_cards(spark, odd, monkeypatch):
+    monkeypatch.setattr(fold, "HOT_FLOOR", 50)
+    monkeypatch.setattr(fold, "SAMPLED_MESSAGES", 10**6)
+    assert fold.plan_split(decode_payload(Inputs(spark, odd).message_log), int(spark.conf.get("spark.sql.shuffle.partitions")))[0]
+    sweep = tuning_jobs.rule_threshold_sweep(spark, odd)
+    assert sweep._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted(map(tuple, sweep.collect())) == sorted(_counts(s, odd) for s in tuning_jobs.SETTINGS)
