@@ -45,9 +45,8 @@ def payment_features(payments: DataFrame, scores: DataFrame, dim: DataFrame) ->
     # The place of an earlier payment travels with it, so that it needs no lookup of its own.
     earlier = placed.select("card_id", "transaction_time", "amount", "pos_id",
                             F.struct("latitude", "longitude").alias("postcode"))
-    past = genuine_past(earlier, payments.select("card_id", F.col("transaction_time").alias("at")))
-    rows = (placed.join(past.withColumnRenamed("at", "transaction_time"), ["card_id", "transaction_time"])
-            .join(scores.select("card_id", "score"), "card_id", "left"))
+    scored = placed.join(scores.select("card_id", "score"), "card_id", "left")
+    rows = genuine_past(earlier, scored.withColumn("at", F.col("transaction_time")))
     # What each earlier payment tells: the size of its amount, and the way from its place.
     here = F.col("latitude"), F.col("longitude")
     rows = (rows.withColumn("size", _size(F.col("amount")))

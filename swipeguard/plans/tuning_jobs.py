@@ -96,13 +96,13 @@ def history_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     amounts = F.filter(F.transform("past", lambda p: p.amount), lambda a: a.isNotNull())
     count, zero = F.size("amounts"), F.lit(0.0)
     spread = F.aggregate("amounts", zero, lambda total, a: total + (a - F.col("mean")) * (a - F.col("mean")))
-    past = (genuine_past(genuine_candidates(inp.history), usable)
+    tested_against = (genuine_past(genuine_candidates(inp.history), usable)
             .withColumn("amounts", amounts)
             .withColumn("mean", F.when(count > 0, F.aggregate("amounts", zero, lambda total, a: total + a) / count))
-            .select("card_id", "at", (F.col("mean") + 3 * F.sqrt(spread / count)).alias("ucl"),
+            .select(*usable.columns, (F.col("mean") + 3 * F.sqrt(spread / count)).alias("ucl"),
                     F.get("past", F.lit(0)).alias("last")))
     scores = card_score(inp.card_member, inp.member_score).select("card_id", "score")
-    rows = usable.join(past, ["card_id", "at"]).join(scores, "card_id", "left")
+    rows = tested_against.join(scores, "card_id", "left")
     rows = with_coordinates(rows.withColumn("last_postcode", F.col("last.postcode")), inp.dim,
                             "last_postcode", "prev_")
     tested = (F.col("ucl").isNotNull() & F.col("score").isNotNull() & F.col("prev_latitude").isNotNull()

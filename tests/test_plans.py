@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
+from swipeguard.operators.past import genuine_past
+from swipeguard.operators.profile import genuine_candidates
 from swipeguard.plans import ingest_jobs, ledger
 from swipeguard.plans.inputs import Inputs
 
@@ -72,3 +75,15 @@ def test_only_postcodes_are_gathered_whole(spark, sf001):
         df.collect()  # joins are settled while a query runs
         plan = _plan(df).split("== Initial Plan ==")[0]
         assert plan.count("BroadcastHashJoin") == postcode_joins, plan
+
+
+def test_lists_of_earlier_transactions_are_not_shuffled_to_the_moments(spark, sf001):
+    candidates = genuine_candidates(Inputs(spark, sf001).history)
+    moments = candidates.select("card_id", F.col("transaction_time").alias("at"), "amount")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(genuine_past(candidates, moments).where(F.size("past") > 0))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    keys = [re.findall(r"(\w+)#", found) for found in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)]
+    assert keys and all(found in (["card_id"], ["card_id", "day"]) for found in keys), plan
