@@ -13,7 +13,7 @@ from swipeguard.plans.inputs import Inputs
 from swipeguard.schemas import SCREENED_COLUMNS
 from swipeguard.streaming.jobs import publish_inputs, run_available
 from swipeguard.streaming.scoring import ScreeningSink
-from swipeguard.streaming.source import add_offsets
+from swipeguard.streaming.source import add_offsets, distinct_records, file_source, use_rocksdb_state
 
 
 def _write_in_order(log, folder: str, pieces: int) -> None:
@@ -161,3 +161,22 @@ def test_offset_ranges():
                             ([], [(0, 3), (5, 8)]), ([4, 3], [(0, 8)])):
         starts, ends = add_offsets(starts, ends, np.array(offsets, np.int64))
         assert list(zip(starts.tolist(), ends.tolist())) == ranges
+
+
+def test_long_partition_is_shared_by_tasks(spark):
+    """One log partition's records, some delivered again later, are checked in several groups."""
+    root = tempfile.mkdtemp(prefix="long-partition-test-")
+    # Made up for the test: records without a message.
+    log = spark.range(200_000).select(
+        F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"), F.timestamp_seconds("id").alias("broker_ts"),
+        F.lit(None).cast("string").alias("msg_key"), F.lit(None).cast("string").alias("payload"))
+    log.coalesce(1).write.parquet(f"{root}/src/piece0")
+    log.where("kafka_offset % 1000 = 0").coalesce(1).write.parquet(f"{root}/src/piece1")
+    use_rocksdb_state(spark)
+    query = (distinct_records(file_source(spark, f"{root}/src/*/*.parquet", 1)).writeStream.format("parquet")
+             .option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+    kept = spark.read.parquet(f"{root}/out").select("kafka_offset")
+    assert kept.count() == kept.distinct().count() == 200_000
